@@ -12,6 +12,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_cast(c, to: str) -> Column:
+    """Cast to ``to``, giving NULL instead of an error for values that do not convert."""
+    return _col(c).try_cast(to)
+
+
 def fold_case(df: DataFrame, case: str = "upper", cols=None, trim: bool = False) -> DataFrame:
     """Upper- or lower-case every string column (or the listed ones) in one projection."""
     fn = F.upper if case == "upper" else F.lower
@@ -57,7 +62,7 @@ def to_number(c, strip=("%",)) -> Column:
     v = _col(c)
     for token in strip:
         v = F.replace(v, F.lit(token), F.lit(""))
-    return F.try_cast(F.trim(v), "double")
+    return try_cast(F.trim(v), "double")
 
 
 def contains_flag(c, pattern: str) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caselab.functions.text import try_cast
+
 from caselab.functions.time import clock_hour, hour_bin, season
 from caselab.operators.rows import top_k
 from caselab.operators.windows import top_n_per_group
@@ -40,7 +42,7 @@ def read_raw_tickets(spark: SparkSession, path: str) -> DataFrame:
     raw = rename_spaces(read_csv(spark, path))
     declared = dict(f.strip().split(" ", 1) for f in TICKET_SCHEMA.split(","))
     return raw.select(
-        *[F.try_cast(F.col(c), declared[c].lower()).alias(c) if c in declared else F.col(c) for c in raw.columns]
+        *[try_cast(F.col(c), declared[c].lower()).alias(c) if c in declared else F.col(c) for c in raw.columns]
     )
 
 

@@ -7,6 +7,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from caselab.functions.text import try_cast
 from pyspark.sql.types import StructType
 
 # Tokens read as missing by default, on top of the empty field.
@@ -89,12 +91,12 @@ def read_with_null_tokens(
         return cleaned
     checks = cleaned.agg(
         *[
-            F.count_if(F.col(c).isNotNull() & F.try_cast(F.col(c), "double").isNull()).alias(c)
+            F.count_if(F.col(c).isNotNull() & try_cast(F.col(c), "double").isNull()).alias(c)
             for c in string_cols
         ]
     ).first()
     numeric = [c for c in string_cols if checks[c] == 0]
-    return cleaned.withColumns({c: F.try_cast(F.col(c), "double") for c in numeric})
+    return cleaned.withColumns({c: try_cast(F.col(c), "double") for c in numeric})
 
 
 def rename_spaces(df: DataFrame) -> DataFrame:
