@@ -51,3 +51,14 @@ def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+_FITTED: dict = {}
+
+
+def fitted(spark: SparkSession, key: tuple, build):
+    """Fit once per Spark application: later analyses of the same input reuse the fitted state."""
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _FITTED:
+        _FITTED[k] = build()
+    return _FITTED[k]
