@@ -15,6 +15,7 @@ from caselab.functions.bands import inactivity_label, stat_bands
 from caselab.operators.clean import constant_columns, keep_top_quantile, percentiles
 from caselab.operators.evaluate import binary_metrics, roc_auc
 from caselab.operators.features import class_weights, fit_pca, fit_standard_scaler, train_test_split, variance_table
+from caselab.operators.profile import null_profile
 from caselab.operators.models import (
     assemble,
     decision_tree_grid,
@@ -58,6 +59,11 @@ def label_high_value(df: DataFrame) -> DataFrame:
     return kept.withColumns({"threshold": F.lit(threshold).cast("double"), "churn": inactivity_label(CHURN_USAGE)})
 
 
+def subscriber_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing count (NULL or NaN) and percentage of every subscriber column."""
+    return null_profile(subscribers(spark, base_dir))
+
+
 def high_value_churn_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """High-value subscribers with their good-month recharge, the threshold and the churn label."""
     return label_high_value(subscribers(spark, base_dir)).select("mobile_number", "avg_rech_good", "threshold", "churn")
@@ -178,3 +184,37 @@ b AS (SELECT CASE WHEN aon >= q3 THEN 'top' WHEN aon >= m THEN 'above_mean' WHEN
                   ELSE 'bottom' END AS tenure_band, churn FROM h, q)
 SELECT tenure_band, count(*) AS n_subscribers, CAST(sum(churn) AS BIGINT) AS n_churn, sum(churn) / count(*) AS churn_rate
 FROM b GROUP BY 1"""
+
+# Month-level usage metrics of the subscriber table, in file order within a month.
+MONTHLY_METRICS = [
+    ("arpu", "double"),
+    ("onnet_mou", "double"),
+    ("offnet_mou", "double"),
+    ("loc_og_t2c_mou", "double"),
+    ("std_og_t2c_mou", "double"),
+    ("total_og_mou", "double"),
+    ("total_ic_mou", "double"),
+    ("total_rech_num", "int"),
+    ("total_rech_amt", "double"),
+    ("max_rech_amt", "double"),
+    ("total_rech_data", "double"),
+    ("av_rech_amt_data", "double"),
+    ("vol_2g_mb", "double"),
+    ("vol_3g_mb", "double"),
+    ("night_pck_user", "double"),
+]
+SUBSCRIBER_COLUMNS = (
+    [("mobile_number", "bigint"), ("circle_id", "int")]
+    + [(f"last_date_of_month_{m}", "string") for m in (6, 7, 8, 9)]
+    + [("aon", "int")]
+    + [(f"{name}_{m}", t) for m in (6, 7, 8, 9) for name, t in MONTHLY_METRICS]
+)
+
+SUBSCRIBER_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "")
+    + f") AS n_missing, 100.0 * count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "")
+    + ") / count(*) AS pct_missing FROM subscribers"
+    for c, t in SUBSCRIBER_COLUMNS
+)
