@@ -79,3 +79,51 @@ def test_nearest_neighbours_match_brute_force(spark):
         order = sorted((d[j], j) for j in range(60) if j != i)[:3]
         mine = [(r.rid, r.distance) for r in got if r.qid == i]
         assert [m[0] for m in mine] == [j for _, j in order]
+
+
+def _brute_single_linkage(pts, k):
+    n = len(pts)
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(2))
+    in_tree, edges = {0}, []
+    best = d[0].copy()
+    parent = np.zeros(n, dtype=int)
+    for _ in range(n - 1):
+        cand = [(best[j], j) for j in range(n) if j not in in_tree]
+        w, j = min(cand)
+        edges.append((w, parent[j], j))
+        in_tree.add(j)
+        for m in range(n):
+            if m not in in_tree and d[j, m] < best[m]:
+                best[m], parent[m] = d[j, m], j
+    edges.sort()
+    kept = edges[: n - k]
+    lab = list(range(n))
+
+    def find(x):
+        while lab[x] != x:
+            x = lab[x]
+        return x
+
+    for _, a, b in kept:
+        lab[find(a)] = find(b)
+    return [find(i) for i in range(n)]
+
+
+def test_single_linkage_matches_brute_force(spark):
+    from caselab.operators.cluster import single_linkage
+
+    rng = np.random.default_rng(4)
+    centres = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
+    pts = np.concatenate([c + rng.normal(0, 1, size=(15, 2)) for c in centres])
+    df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)], "id long, vec array<double>")
+    got = {r.id: r.component for r in single_linkage(df, 4).collect()}
+    ref = _brute_single_linkage(pts, 4)
+    pairs_got = {(i, j) for i in range(60) for j in range(60) if got[i] == got[j]}
+    pairs_ref = {(i, j) for i in range(60) for j in range(60) if ref[i] == ref[j]}
+    assert pairs_got == pairs_ref
+    assert len(set(got.values())) == 4
+
+
+def test_territory_single_linkage_shape(spark, sf001):
+    rows = T.territory_single_linkage(spark, sf001).collect()
+    assert len(rows) == 200 and {r.cluster for r in rows} == {0, 1, 2, 3}
