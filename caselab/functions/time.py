@@ -51,16 +51,11 @@ def clock_hour(c) -> Column:
     hour 12, other PM hours add 12.  Anything else gives NULL.
     """
     v = _col(c)
-    ok = v.rlike(r"^[0-9]{4}[AP]$")
+    ok = v.rlike(r"^(0[0-9]|1[0-2])[0-9]{2}[AP]$")
     hh = F.substring(v, 1, 2).cast("int")
-    suffix = F.substring(v, 5, 1)
-    hour = (
-        F.when(hh.isin(0, 12) & (suffix == "A"), F.lit(0))
-        .when(hh.isin(0, 12) & (suffix == "P"), F.lit(12))
-        .when(suffix == "A", hh)
-        .otherwise(hh + 12)
-    )
-    return F.when(ok & (hh <= 12), hour).cast("int")
+    pm = F.when(F.substring(v, 5, 1) == "P", F.lit(12)).otherwise(F.lit(0))
+    # 12 AM and 00 AM are hour 0; 12 PM and 00 PM are hour 12.
+    return F.when(ok, F.pmod(hh, F.lit(12)) + pm).cast("int")
 
 
 def to_timestamp_dayfirst(c, layouts=None) -> Column:

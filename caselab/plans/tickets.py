@@ -81,10 +81,10 @@ def ticket_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def _hour_binned(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("Violation_Code").alias("violation_code"),
-        hour_bin(clock_hour("Violation_Time")).alias("hour_bin"),
-    )
+    # The hour is projected once and the bin is derived from that column, so
+    # the clock parsing is evaluated once per row.
+    hours = df.select(F.col("Violation_Code").alias("violation_code"), clock_hour("Violation_Time").alias("_hour"))
+    return hours.select("violation_code", hour_bin(F.col("_hour")).alias("hour_bin"))
 
 
 def time_bin_top_codes(spark: SparkSession, base_dir: str) -> DataFrame:
