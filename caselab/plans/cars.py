@@ -19,7 +19,7 @@ from caselab.operators.stats import box_stats
 from caselab.session import fitted, output_path
 from caselab.sources.tables import read_table
 
-# Misspelt brand -> brand, as corrected in the original price study.
+# Default corrections of misspelt brand names: misspelling -> brand.
 BRAND_CORRECTIONS = {
     "maxda": "mazda",
     "porcshce": "porsche",
