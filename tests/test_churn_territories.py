@@ -90,3 +90,44 @@ def test_connected_labels_on_a_split_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(19) if i != 9], "a long, b long")
     got = {r.id: r.label for r in connected_labels(nodes, edges).collect()}
     assert got == {i: (0 if i < 10 else 10) for i in range(20)}
+
+
+def _brute_single_linkage(pts, k):
+    n = len(pts)
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(2))
+    in_tree, edges = {0}, []
+    best = d[0].copy()
+    parent = np.zeros(n, dtype=int)
+    for _ in range(n - 1):
+        w, j = min((best[j], j) for j in range(n) if j not in in_tree)
+        edges.append((w, parent[j], j))
+        in_tree.add(j)
+        for m in range(n):
+            if m not in in_tree and d[j, m] < best[m]:
+                best[m], parent[m] = d[j, m], j
+    edges.sort()
+    lab = list(range(n))
+
+    def find(x):
+        while lab[x] != x:
+            x = lab[x]
+        return x
+
+    for _, a, b in edges[: n - k]:
+        lab[find(a)] = find(b)
+    return [find(i) for i in range(n)]
+
+
+def test_single_linkage_matches_brute_force(spark):
+    from caselab.operators.cluster import single_linkage
+
+    rng = np.random.default_rng(4)
+    centres = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
+    pts = np.concatenate([c + rng.normal(0, 1, size=(5, 2)) for c in centres])
+    n = len(pts)
+    df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)], "id long, vec array<double>")
+    got = {r.id: r.component for r in single_linkage(df, 4).collect()}
+    ref = _brute_single_linkage(pts, 4)
+    same_got = {(i, j) for i in range(n) for j in range(n) if got[i] == got[j]}
+    same_ref = {(i, j) for i in range(n) for j in range(n) if ref[i] == ref[j]}
+    assert same_got == same_ref and len(set(got.values())) == 4
