@@ -8,28 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared folder for materialised tables.
+    """Return the folder for written tables that all executors share.
 
-    The folder is the one the session names in ``spark.checkpoint.dir`` (or
-    the one set with ``SparkContext.setCheckpointDir``).  Jobs that cut
-    lineage or write intermediate tables put them there, so that every
-    executor can read them back after a failure.
+    It is the one that the session names in ``spark.checkpoint.dir`` (or the
+    one set with ``SparkContext.setCheckpointDir``), and otherwise the
+    session's warehouse folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "the session (for example with SparkContext.setCheckpointDir)"
-        )
-    return value.rstrip("/")
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (found or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """A fresh folder for a table written by ``name`` in this run."""
-    base = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/caselab"
-    return f"{base}/{name}/{uuid.uuid4().hex}"
+    """Where a job writes its table: ``out_dir/name``, or a new folder of its own when none is given."""
+    if out_dir:
+        return f"{out_dir.rstrip('/')}/{name}"
+    return f"{shared_dir(spark)}/caselab/{name}/{uuid.uuid4().hex}"
 
 
 def scalars(df: DataFrame) -> dict:
