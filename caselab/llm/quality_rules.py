@@ -33,7 +33,7 @@ RULES = (
     Rule(0, "few_words", "n_words < 10"),
     Rule(1, "repeated_words", "100 * n_repeat_words > 20 * n_words"),
     Rule(2, "symbols", "10 * n_symbols > 3 * n_words"),
-    Rule(3, "duplicate_lines", "10 * n_dup_lines > 3 * n_lines"),
+    Rule(3, "duplicate_lines", "2 * n_dup_lines > n_lines"),
     Rule(4, "long_words", "word_chars > 20 * n_words"),
     Rule(5, "capitals", "2 * n_capitals > word_chars"),
 )

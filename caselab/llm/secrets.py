@@ -99,15 +99,12 @@ def find_spans(text: str, hard: float = HARD_TO_GUESS) -> list[Span]:
     found += [Span(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     low = text.lower()
     if any(hint in low for hint in _HINTS):
-        assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        found += [Span(m.start(), "assign", m.end()) for m in assigned]
-        covered = {m.end() for m in assigned}
+        found += [Span(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)")
-            end = m.start(1) + len(value)
-            # Prose after a word such as "token" is letters alone; a chosen secret mixes in something else.
-            if end not in covered and len(value) >= 6 and not value.isalpha() and any(map(str.isdigit, value)) and guess_cost(value) >= hard:
-                found.append(Span(m.start(1), "password", end))
+            # Prose after a word such as "token" has no digits; nearly all secrets do.
+            if any(map(str.isdigit, value)) and guess_cost(value) >= hard:
+                found.append(Span(m.start(1), "password", m.start(1) + len(value)))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
