@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,9 @@ from caselab.llm.words import gram_hashes, slices, split_words, word_hashes
 CELLS = 1 << 22
 _BLOCKS = 64
 
+#: Bits that mark the rows whose sets are compared.
+_BITS = 1 << 25
+
 
 def similar_groups(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``row``, ``key``, ``n_grams``, ``component`` and ``group`` of every row.
@@ -51,35 +54,31 @@ def similar_groups(docs: DataFrame, work: str, key: str = "doc_id", text: str =
     common = spark.sparkContext.broadcast(_frequencies(rows, size))
     rows.mapInArrow(_sets(size, percent, most, common), _set_schema(rows)).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
-    nodes = sets.filter("n_grams > 0").groupBy("node", "n_grams").agg(F.min("row").alias("row"))
-    # The lists of equal sets are equal, so any one row stands for them.
-    sets.join(nodes.select("row"), "row", "left_semi").drop("key").write.parquet(f"{work}/nodes")
-    nodes = spark.read.parquet(f"{work}/nodes")
-
-    border = _border(nodes, percent, most)
-    links = _subset_links(nodes, percent, border)
-    lists = nodes.filter(F.col("n_grams") > border).select("node", "n_grams", F.posexplode("rarest").alias("at", "gram"))
-    heads = lists.groupBy("gram").agg(F.min(F.struct("at", "n_grams", "node")).alias("head"), F.count("*").alias("members"))
-    lists.join(heads.filter("members > 1"), "gram").write.parquet(f"{work}/lists")
+    # Equal sets have equal lists, so one row stands for them all.
+    nodes = sets.filter("n_grams > 0").groupBy("digest").agg(F.min("row").alias("node"))
+    chosen = sets.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
+
+    border = _border(chosen, percent, most)
+    links = _subset_links(chosen, percent, border)
+    lists = chosen.filter(F.col("n_grams") > border).select("node", "n_grams", F.posexplode("rarest").alias("at", "gram"))
+    members = Window.partitionBy("gram")
+    lists = lists.withColumn("head", F.min(F.struct("at", "n_grams", "node")).over(members)).withColumn("members", F.count("*").over(members))
+    lists.filter("members > 1").write.parquet(f"{work}/lists")
     lists = spark.read.parquet(f"{work}/lists")
-    grams = _grams_of(rows, nodes, lists, size, f"{work}/grams")
 
     first = lists.filter("node <> head.node").filter(_may_link("n_grams", "at", "head.n_grams", "head.at", percent))
     first = first.select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
-    links.union(_verified(first, grams, percent)).write.parquet(f"{work}/links")
+    links.union(_verified(first, rows, size, percent, f"{work}/first")).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
     parts = connected_components(links, f"{work}/parts")
-
-    _apart(lists, parts, percent).write.parquet(f"{work}/apart")
-    more = _verified(spark.read.parquet(f"{work}/apart"), grams, percent)
+    more = _verified(_apart(lists, parts, percent), rows, size, percent, f"{work}/apart")
     parts = connected_components(links.union(more), f"{work}/all_parts")
 
-    placed = sets.select("row", "key", "n_grams", "node").join(parts, "node", "left")
-    placed = placed.withColumn("part", F.coalesce("component", "node"))
-    least = placed.groupBy("part").agg(F.min("key").alias("least"))
+    placed = sets.select("row", "key", "n_grams", "digest").join(nodes, "digest", "left").join(parts, "node", "left")
+    placed = placed.withColumn("group", F.coalesce("component", "node"))
+    least = placed.filter("n_grams > 0").groupBy("group").agg(F.min("key").alias("least"))
     component = F.when(F.col("n_grams") == 0, F.col("key")).otherwise(F.col("least")).alias("component")
-    group = F.when(F.col("n_grams") > 0, F.col("part")).alias("group")
-    return placed.join(least, "part").select("row", F.col("key").alias(key), "n_grams", component, group)
+    return placed.join(least, "group", "left").select("row", F.col("key").alias(key), "n_grams", component, "group")
 
 
 def _most_subset_size(percent: int) -> int:
@@ -111,9 +110,8 @@ def _frequencies(rows: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.uint32)
         for part in slices(batches, "text"):
-            for grams in [np.concatenate([np.zeros(0, np.uint64), *_shingles(part, size)])]:
-                at, times = np.unique(grams % np.uint64(CELLS), return_counts=True)
-                cells[at.astype(np.int64)] += times.astype(np.uint32)
+            for grams in _shingles(part, size):
+                np.add.at(cells, (grams % np.uint64(CELLS)).astype(np.int64), 1)
         found = [pa.compress(c.tobytes(), "zstd", asbytes=True) for c in cells.reshape(_BLOCKS, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(found, pa.binary())], ["block", "cells"])
 
@@ -135,7 +133,7 @@ def _frequencies(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _set_schema(rows: DataFrame) -> T.StructType:
-    added = T.StructType.fromDDL("n_grams long, node binary, rarest array<long>, subsets array<binary>")
+    added = T.StructType.fromDDL("n_grams long, digest binary, rarest array<long>, subsets array<binary>")
     return T.StructType([rows.schema["row"], rows.schema["key"], *added])
 
 
@@ -148,7 +146,7 @@ def _sets(size: int, percent: int, most: int, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = common.value
         for part in slices(batches, "text"):
-            counts, nodes, rarest, subsets = [], [], [], []
+            counts, digests, rarest, subsets = [], [], [], []
             for grams in _shingles(part, size):
                 grams = np.unique(grams)
                 n = len(grams)
@@ -156,13 +154,13 @@ def _sets(size: int, percent: int, most: int, common):
                 # Two linked sets have one of the first n - percent/100*n + 1 n-grams of either in common.
                 prefix = n - -(-percent * n // 100) + 1 if n else 0
                 counts.append(n)
-                nodes.append(digest(grams))
+                digests.append(digest(grams))
                 rarest.append(grams[order[:prefix]].view(np.int64))
                 subsets.append([digest(np.delete(grams, i)) for i in range(n)] if 1 < n <= most + 1 else None)
-            columns = [pa.array(counts, pa.int64()), pa.array(nodes, pa.binary())]
+            columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.binary())]
             columns += [pa.array(rarest, pa.list_(pa.int64())), pa.array(subsets, pa.list_(pa.binary()))]
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), part.column("key"), *columns], ["row", "key", "n_grams", "node", "rarest", "subsets"]
+                [part.column("row"), part.column("key"), *columns], ["row", "key", "n_grams", "digest", "rarest", "subsets"]
             )
 
     return run
@@ -182,8 +180,8 @@ def _border(nodes: DataFrame, percent: int, most: int) -> int:
 def _subset_links(nodes: DataFrame, percent: int, border: int) -> DataFrame:
     """Links between sets of up to ``border`` n-grams and sets with one more."""
     whole = nodes.filter(F.col("n_grams").between(1, border)).filter(100 * F.col("n_grams") >= percent * (F.col("n_grams") + 1))
-    larger = nodes.filter(F.col("n_grams").between(2, border + 1)).select(F.col("node").alias("b"), F.explode("subsets").alias("a"))
-    return whole.select(F.col("node").alias("a")).join(larger, "a").select("a", "b")
+    larger = nodes.filter(F.col("n_grams").between(2, border + 1)).select(F.col("node").alias("b"), F.explode("subsets").alias("digest"))
+    return whole.select("digest", F.col("node").alias("a")).join(larger, "digest").select("a", "b")
 
 
 def _may_link(n: str, at: str, other_n: str, other_at: str, percent: int) -> Column:
@@ -193,27 +191,43 @@ def _may_link(n: str, at: str, other_n: str, other_at: str, percent: int) -> Col
     return sizes & ((100 + percent) * F.least(n - at, other_n - other_at) >= percent * (n + other_n))
 
 
-def _grams_of(rows: DataFrame, nodes: DataFrame, lists: DataFrame, size: int, path: str) -> DataFrame:
-    """The whole n-gram sets of all nodes that share a list with another one."""
+def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int, work: str) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
+    spark = rows.sparkSession
+    pairs.write.parquet(f"{work}/pairs")
+    pairs = spark.read.parquet(f"{work}/pairs")
+    wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b"))
+    _grams_of(rows, wanted, size).write.parquet(f"{work}/grams")
+    grams = spark.read.parquet(f"{work}/grams")
+    both = pairs.join(grams.select(F.col("row").alias("a"), F.col("grams").alias("x")), "a")
+    both = both.join(grams.select(F.col("row").alias("b"), F.col("grams").alias("y")), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            found = [np.unique(g).view(np.int64) for g in _shingles(part, size)]
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "grams"])
 
-    wanted = nodes.select("row", "node").join(lists.select("node").distinct(), "node")
-    rows.select("row", "text").join(wanted.hint("shuffle_hash"), "row").select("node", "text").mapInArrow(
-        sets, "node binary, grams array<long>"
-    ).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+def _grams_of(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``row`` and its whole n-gram set for all wanted rows, and a few others.
 
+    Each task gets a bitmap with a bit for the hash of every wanted row, 4 MB
+    at any size of the corpus, so that other texts are passed over where they
+    are read.
+    """
+    bit = F.pmod(F.xxhash64("row"), F.lit(_BITS)) + 1  # bitmap functions count from 1
+    held = wanted.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket"))
+    bits = np.zeros(_BITS + 1, bool)
+    for bucket, found in held.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))")).collect():
+        first = (bucket - 1) * len(found) * 8 + 1
+        bits[first : first + len(found) * 8] = np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")
+    common = rows.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    both = pairs.join(grams.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-    both = both.join(grams.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(common.value).astype(bool)
+        for batch in batches:
+            for part in slices(iter([batch.filter(pa.array(wanted[batch.column("bit").to_numpy()]))]), "text"):
+                found = [np.unique(g).view(np.int64) for g in _shingles(part, size)]
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(found, pa.list_(pa.int64()))], ["row", "grams"])
+
+    return rows.select("row", bit.alias("bit"), "text").mapInArrow(sets, "row long, grams array<long>")
 
 
 def _apart(lists: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
