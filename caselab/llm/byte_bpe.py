@@ -10,19 +10,20 @@ puts them back in the order of the positions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from caselab.llm.tokenizers import byte_bpe
 from caselab.llm.words import slices, split_chunks, word_hashes
 
 #: Text bytes of a block; bounds the memory of the task that puts it together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 _PARTS = "block long, bucket int, is_words boolean, payload binary"
 
@@ -30,55 +31,63 @@ _PARTS = "block long, bucket int, is_words boolean, payload binary"
 def encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every text: columns ``key`` and ``ids``, one row per input row.
 
-    A NULL or empty text has no ids.  Other columns are not read.
+    A NULL or empty text has no ids.  Other columns are not read.  ``docs``
+    must come from files, since its rows are read twice and in the same order.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.spark_partition_id().alias("part"))
+    key_type = to_arrow_type(rows.schema["key"].dataType)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for part in slices(batches, "text", BLOCK_BYTES):
+    def split(batches: Iterator[pa.RecordBatch], texts: bool) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(slices(batches, "text", BLOCK_BYTES)):
+            block = (part.column("part")[0].as_py() << 32) + number
             words = split_chunks(part.column("text"))
-            codes = pa.ListArray.from_arrays(pa.array(words.bounds.astype(np.int32)), pa.array(words.codes))
             home = (word_hashes(words.vocabulary) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(home, kind="stable").astype(np.int32)
+            order = np.argsort(home, kind="stable")
             ends = np.searchsorted(home[order], np.arange(buckets + 1))
-            found = [(block % buckets, False, _packed(key=part.column("key"), codes=codes))]
-            for bucket in np.flatnonzero(np.diff(ends)).tolist():
-                own = pa.array(order[ends[bucket] : ends[bucket + 1]])
-                found.append((bucket, True, _packed(code=own, word=words.vocabulary.take(own))))
-            yield _parts([(block, *x) for x in found])
-            block += 1
+            found = []
+            if texts:
+                keys = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("key"))
+                held = _packed(key=keys, bounds=_spread(words.bounds), codes=_spread(words.codes), order=_spread(order))
+                found.append((-1, False, held))
+            for bucket in () if texts else np.flatnonzero(np.diff(ends)).tolist():
+                own = words.vocabulary.take(pa.array(order[ends[bucket] : ends[bucket + 1]])).to_pylist()
+                found.append((bucket, True, _packed(sizes=_spread([len(w) for w in own]), words=[b"".join(own)])))
+            if found:
+                yield _parts([(block, *x) for x in found])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = byte_bpe(ranks_file), {}
         for batch in batches:
             for row in batch.to_pylist():
-                if row["is_words"]:
-                    held = _unpacked(row["payload"])
-                    words = held.column("word").to_pylist()
-                    known |= {w: encoding.encode_ordinary(w.decode()) for w in words if w not in known}
-                    ids = pa.array([known[w] for w in words], pa.list_(pa.int32()))
-                    row["payload"] = _packed(code=held.column("code"), ids=ids)
+                held = _unpacked(row["payload"])
+                ends = np.cumsum(_joined(held["sizes"])).tolist()
+                words = [held["words"][a:b] for a, b in zip([0, *ends], ends, strict=False)]
+                known |= {w: encoding.encode_ordinary(w.decode()) for w in words if w not in known}
+                ids = [known[w] for w in words]
+                row["payload"] = _packed(sizes=_spread([len(i) for i in ids]), ids=_spread(list(chain.from_iterable(ids))))
                 yield _parts([tuple(row.values())])
 
     def assemble(table: pa.Table) -> pa.Table:
-        parts = {True: [], False: []}
-        for words, payload in zip(table.column("is_words").to_pylist(), table.column("payload").to_pylist(), strict=True):
-            parts[words].append(_unpacked(payload))
-        texts = parts[False][0]
-        codes = texts.column("codes").combine_chunks()
-        if not parts[True]:
-            return pa.table({key: texts.column("key"), "ids": pa.array([[]] * len(texts), pa.list_(pa.int32()))})
-        words = pa.concat_tables(parts[True]).combine_chunks()
-        place = np.empty(len(words), np.int32)
-        place[words.column("code").to_numpy()] = np.arange(len(words), dtype=np.int32)
-        found = words.column("ids").combine_chunks().take(pa.array(place[codes.values.to_numpy()]))
-        bounds = found.offsets.to_numpy()[codes.offsets.to_numpy()]
-        return pa.table({key: texts.column("key"), "ids": pa.ListArray.from_arrays(pa.array(bounds), found.values)})
+        parts = sorted(table.select(["is_words", "bucket", "payload"]).to_pylist(), key=lambda p: (p["is_words"], p["bucket"]))
+        texts, *words = (_unpacked(p["payload"]) for p in parts)
+        # The words of all buckets, one after the other, are the block's words in this order.
+        order, sizes = _joined(texts["order"]), np.concatenate([[0], *(_joined(w["sizes"]) for w in words)])
+        ids = np.concatenate([np.zeros(0, np.int32), *(_joined(w["ids"]) for w in words)])
+        of_word = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(ids))
+        if len(order) != len(sizes) - 1:
+            raise ValueError("the texts changed between two reads")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        found = of_word.take(pa.array(place[_joined(texts["codes"])]))
+        bounds = found.offsets.to_numpy()[_joined(texts["bounds"])]
+        keys = pa.array(texts["key"], key_type)
+        return pa.table({key: keys, "ids": pa.ListArray.from_arrays(pa.array(bounds), found.values)})
 
     schema = T.StructType([T.StructField(key, rows.schema["key"].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    met = rows.mapInArrow(split, _PARTS).repartition(buckets, "bucket").mapInArrow(encode_words, _PARTS)
+    # Texts only go to where they are put together; reading them twice costs less than moving them twice.
+    words = rows.mapInArrow(lambda b: split(b, False), _PARTS).repartition(buckets, "bucket").mapInArrow(encode_words, _PARTS)
+    met = words.union(rows.mapInArrow(lambda b: split(b, True), _PARTS))
     return met.groupBy("block").applyInArrow(assemble, schema)
 
 
@@ -117,12 +126,22 @@ def _parts(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
+def _spread(numbers) -> list[bytes]:
+    """32-bit numbers with all their lowest bytes first, then the next ones: like bytes lie together and compress well."""
+    return [np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes()]
+
+
+def _joined(spread: bytes) -> np.ndarray:
+    return np.frombuffer(spread, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _packed(**columns) -> bytes:
+    """One row of any columns, compressed."""
     table, sink = pa.table(columns), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(payload: bytes) -> pa.Table:
-    return pa.ipc.open_stream(payload).read_all()
+def _unpacked(payload: bytes) -> dict:
+    return pa.ipc.open_stream(payload).read_all().to_pylist()[0]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_OF_A = Window.partitionBy("a")
-
 
 def connected_components(links: DataFrame, work: str) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links`` (columns ``a``, ``b``).
@@ -33,12 +31,12 @@ def connected_components(links: DataFrame, work: str) -> DataFrame:
 
 def _larger(edges: DataFrame) -> DataFrame:
     """Every larger neighbour of a node hangs under the smallest neighbour (or the node itself)."""
-    both = edges.union(edges.select("b", "a")).withColumn("least", F.least("a", F.min("b").over(_OF_A)))
+    both = edges.union(edges.select("b", "a")).withColumn("least", F.least("a", F.min("b").over(Window.partitionBy("a"))))
     return both.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _smaller(edges: DataFrame) -> DataFrame:
     """A node and its smaller neighbours hang under the smallest of them."""
-    held = edges.withColumn("least", F.min("b").over(_OF_A))
+    held = edges.withColumn("least", F.min("b").over(Window.partitionBy("a")))
     pairs = F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
     return held.select(pairs.alias("e")).select("e.a", "e.b").filter("a <> b").distinct()

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from caselab.llm.tokenizers import byte_bpe
 
@@ -71,6 +72,8 @@ def pack(
         + [T.StructField("tokens", T.BinaryType())]
     )
 
+    key_type = to_arrow_type(rows.schema["key"].dataType)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
         sequence, step = first, first
@@ -83,12 +86,9 @@ def pack(
                     offset += len(p.ids)
                 sequence += 1
             step += 1
-            kinds = [batch_key, *[pa.int64()] * 7, pa.binary()]
+            kinds = [key_type, *[pa.int64()] * 7, pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], schema.names)
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    batch_key = to_arrow_type(rows.schema["key"].dataType)
     return rows.mapInArrow(run, schema)
 
 
