@@ -74,8 +74,9 @@ def find_notices(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, k
     new = F.coalesce(F.col("exact") | (F.col("gap") > NEIGHBOURS), F.lit(True)).cast("int")
     notice = votes.withColumn("notice", F.sum(new).over(order)).groupBy("row", "key", "n_words", "template", "label", "exact", "size", "notice")
     notice = notice.agg(F.sum("votes").alias("votes"), F.max(F.struct("votes", (-F.col("diagonal")).alias("back"))).alias("best"))
-    score = F.least(F.col("votes") / F.col("size"), F.lit(1.0))
-    verified = F.when(F.col("exact"), F.col("votes") == F.col("size")).otherwise(score >= LEAST_SHARE)
+    share = F.col("votes") / F.col("size")  # NULL for the grams that no template holds
+    score = F.least(share, F.lit(1.0))
+    verified = F.when(F.col("exact"), share == 1).otherwise(share >= LEAST_SHARE)
     found = F.struct("label", F.greatest(-F.col("best.back"), F.lit(0)).cast("long").alias("start"), "exact", score.alias("score"))
     notices = F.sort_array(F.collect_list(F.when(verified, found)))
     return notice.groupBy("row", "key", "n_words").agg(notices.alias("notices")).withColumnRenamed("key", key)

@@ -86,7 +86,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, ke
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(found, pa.binary())], ["label", "passages"])
 
     bags, y, held = [], [], 0
-    for found, passage_bytes in rows.mapInArrow(features, "label int, passages binary").toLocalIterator():
+    for found, passage_bytes in rows.mapInArrow(features, "label int, passages binary").collect():  # the sample's rows
         bag = np.frombuffer(passage_bytes, np.float32).reshape(-1, len(_SETS) + 3 + _HASHED)
         if held + len(bag) <= SAMPLE_PASSAGES:
             bags.append(bag)

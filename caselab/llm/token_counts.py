@@ -31,8 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, work: str, ke
     to all executors, for the digests of this run.  A NULL or empty text has
     no bytes and no tokens.  Repeated rows are each counted.
 
-    White space runs are one space in the content digest, since the
-    tokenizers this serves drop white space before they encode.
+    ``tokenizer_file`` must drop white space before it encodes, as word-level
+    BPE does: the content digest takes every run of white space as one space.
     """
     spark = docs.sparkSession
     version = file_digest(tokenizer_file)
@@ -77,10 +77,7 @@ def _counter(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = library_tokenizer(path), {}
         for part in slices(batches, "text"):
-            if path.endswith(".model"):
-                totals = [len(ids) for ids in tokenizer.encode(part.column("text").to_pylist(), num_threads=1)]
-            else:
-                totals = _by_word(part.column("text"), tokenizer, known)
+            totals = _by_word(part.column("text"), tokenizer, known)
             yield pa.RecordBatch.from_arrays([part.column("digest"), pa.array(totals, pa.int64())], ["digest", "n_tokens"])
 
     return count

@@ -49,11 +49,7 @@ def _json_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
 
 @lru_cache(maxsize=2)
 def library_tokenizer(path: str):
-    """The file as its own library loads it: ``tokenizers`` for .json, ``sentencepiece`` for .model."""
-    if path.endswith(".model"):
-        import sentencepiece
-
-        return sentencepiece.SentencePieceProcessor(model_file=path)
+    """A JSON file as the ``tokenizers`` library loads it, without truncation or padding."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
