@@ -11,13 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselab.operators.stats import correlation_dense
 
-MAX_LEVELS = 1000
-
 
 def hash_fraction(key, seed: int = 42) -> Column:
     """A repeatable number in [0, 1) from a key and a seed (first 8 hex digits of md5('seed:key'))."""
@@ -32,9 +32,17 @@ def train_test_split(df: DataFrame, key: str, train: float = 0.7, seed: int = 42
 
 
 def stratified_split(df: DataFrame, key: str, label: str, train: float = 0.2, seed: int = 42, col: str = "split") -> DataFrame:
-    """Per-class split: each row falls in train with probability ``train`` independently of its class,
-    so every class keeps about the same share in both parts (no class is gathered in one task)."""
-    return train_test_split(df, key, train, seed, col)
+    """Label the share ``train`` of each class, rounded up, as 'train' and the rest as 'test'.
+
+    The rows of a class are ordered by a hash of the key.  The quantile of the
+    hashes is found from partial summaries, so no class is gathered in one task.
+    """
+    hashed = df.withColumn("_hash", hash_fraction(key, seed))
+    quota = hashed.groupBy(label).agg(F.percentile_approx("_hash", train, 100_000).alias("_last"))
+    quota = quota.select(F.col(label).alias("_label"), "_last")
+    split = F.when(F.col("_hash") <= F.col("_last"), F.lit("train")).otherwise(F.lit("test"))
+    joined = hashed.join(quota, F.col(label).eqNullSafe(F.col("_label")))
+    return joined.withColumn(col, split).drop("_hash", "_last", "_label")
 
 
 @dataclass
@@ -95,39 +103,26 @@ def minmax_scale(df: DataFrame, cols, fit_on: DataFrame | None = None) -> DataFr
     return fit_minmax_scaler(fit_on if fit_on is not None else df, cols).transform(df, cols)
 
 
-@dataclass
-class OneHot:
-    """Category levels per column; the first level (in sort order) is the dropped baseline."""
-
-    levels: dict = field(default_factory=dict)
-    drop_first: bool = True
-
-    def names(self):
-        out = []
-        for c, lv in self.levels.items():
-            kept = lv[1:] if self.drop_first else lv
-            out += [f"{c}_{v}" for v in kept]
-        return out
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        cols = {}
-        for c, lv in self.levels.items():
-            kept = lv[1:] if self.drop_first else lv
-            for v in kept:
-                cols[f"{c}_{v}"] = F.coalesce((F.col(f"`{c}`") == F.lit(v)).cast("double"), F.lit(0.0))
-        return df.withColumns(cols)
-
-
-def fit_one_hot(df: DataFrame, cols, drop_first: bool = True, max_levels: int = MAX_LEVELS) -> OneHot:
-    """Collect each column's distinct non-NULL levels (capped: more than ``max_levels`` raises)."""
-    levels = {}
-    for c in cols:
-        vals = df.select(F.col(f"`{c}`").alias("v")).where(F.col("v").isNotNull()).distinct().limit(max_levels + 1)
-        lv = sorted(r["v"] for r in vals.collect())
-        if len(lv) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels")
-        levels[c] = lv
-    return OneHot(levels, drop_first)
+def strongest_features(df: DataFrame, features: str, label: str, n: int) -> list[int]:
+    """Positions of the ``n`` features left when the weakest is removed again and again.
+
+    The weakest is the one with the smallest coefficient in a least-squares fit
+    of the standardised features.  All fits come from one correlation matrix,
+    which takes one pass over the rows and d^2 numbers for d features.
+    """
+    both = VectorAssembler(inputCols=[features, label], outputCol="_all").transform(df)
+    corr = Correlation.corr(both, "_all").first()[0].toArray()
+    constant = np.isnan(corr[:-1, -1])
+    left = [i for i in range(len(corr) - 1) if not constant[i]]
+    target = corr[left, -1]
+    inverse = np.linalg.inv(corr[np.ix_(left, left)] + 1e-6 * np.eye(len(left)))
+    while len(left) > n:
+        weakest = int(np.argmin(np.abs(inverse @ target)))
+        inverse = inverse - np.outer(inverse[:, weakest], inverse[weakest]) / inverse[weakest, weakest]
+        inverse = np.delete(np.delete(inverse, weakest, 0), weakest, 1)
+        target = np.delete(target, weakest)
+        del left[weakest]
+    return left
 
 
 def class_weights(df: DataFrame, label: str, weight_col: str = "weight", fixed: dict | None = None) -> DataFrame:

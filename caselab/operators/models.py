@@ -8,6 +8,7 @@ repeatable and need no shuffle to assign.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +23,14 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselab.operators.features import hash_fraction
+from caselab.operators.features import hash_fraction, strongest_features
 
 
 def assemble(df: DataFrame, cols, out: str = "features") -> DataFrame:
@@ -59,6 +60,9 @@ class LinearFit:
     r2: float
     r2_adj: float
     n: int
+    f_value: float
+    aic: float
+    bic: float
 
 
 def ols(df: DataFrame, features, label: str, weight: str | None = None) -> LinearFit:
@@ -70,6 +74,9 @@ def ols(df: DataFrame, features, label: str, weight: str | None = None) -> Linea
     model = lr.fit(data)
     s = model.summary
     # Spark lists the intercept last in its coefficient statistics.
+    n, k = int(s.numInstances), len(features) + 1
+    squares = float(s.meanSquaredError) * n
+    likelihood = -(n / 2) * (math.log(2 * math.pi * squares / n) + 1) if squares else math.inf
     se, tv, pv = list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues)
     return LinearFit(
         ["intercept"] + list(features),
@@ -79,7 +86,10 @@ def ols(df: DataFrame, features, label: str, weight: str | None = None) -> Linea
         [pv[-1]] + pv[:-1],
         float(s.r2),
         float(s.r2adj),
-        int(s.numInstances),
+        n,
+        float(s.r2) / (k - 1) / ((1 - float(s.r2)) / (n - k)) if k > 1 and s.r2 < 1 else float("nan"),
+        2 * k - 2 * likelihood,
+        k * math.log(n) - 2 * likelihood,
     )
 
 
@@ -148,6 +158,30 @@ def feature_importance(model, names) -> list:
     return sorted(pairs, key=lambda p: (-p[1], p[0]))
 
 
+def fit_selected(train: DataFrame, numeric, categories, label: str, n: int, scaler, estimator) -> PipelineModel:
+    """Encode, scale, choose ``n`` features and fit: one pipeline that also scores new rows.
+
+    ``scaler`` is an unfitted Spark ML scaler.  Each category level is one
+    position of a sparse vector, however many there are; NULL and levels not
+    seen in training have none.
+    """
+    indexed, levels = [f"{c}_index" for c in categories], [f"{c}_levels" for c in categories]
+    encode = Pipeline(
+        stages=[
+            StringIndexer(inputCols=list(categories), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=indexed, outputCols=levels),
+            VectorAssembler(inputCols=list(numeric), outputCol="numbers"),
+            scaler.setInputCol("numbers").setOutputCol("scaled"),
+            VectorAssembler(inputCols=["scaled", *levels], outputCol="encoded"),
+        ]
+    ).fit(train)
+    encoded = encode.transform(train).select("encoded", F.col(label).cast("double").alias(label)).cache()
+    slicer = VectorSlicer(inputCol="encoded", outputCol="features", indices=strongest_features(encoded, "encoded", label, n))
+    model = estimator.fit(slicer.transform(encoded))
+    encoded.unpersist()
+    return PipelineModel([*encode.stages, slicer, model])
+
+
 def save_model(model, path: str) -> None:
     model.write().overwrite().save(path)
 

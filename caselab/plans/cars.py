@@ -7,15 +7,17 @@ factors come from the inverse of the correlation matrix, also one pass.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import MinMaxScaler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselab.functions.text import first_token
 from caselab.operators.evaluate import regression_metrics
-from caselab.operators.features import fit_minmax_scaler, fit_one_hot, train_test_split, vif
-from caselab.operators.models import assemble, ols, save_model
-from caselab.operators.stats import box_stats
+from caselab.operators.features import train_test_split, vif
+from caselab.operators.models import fit_selected, ols, save_model
+from caselab.operators.stats import box_stats, histogram
 from caselab.session import fitted, output_path
 from caselab.sources.tables import read_table
 
@@ -122,61 +124,63 @@ def car_backward_elimination(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(steps, "step int, dropped_feature string, p_value double, adj_r2 double, n_features int")
 
 
-def _select_features(train: DataFrame, candidates, label: str, n: int, step: float = 0.2) -> list:
-    """Recursive elimination on least-squares coefficients of min-max scaled features."""
-    feats = list(candidates)
-    while len(feats) > n:
-        model = LinearRegression(featuresCol="features", labelCol=label, regParam=1e-6, solver="l-bfgs").fit(
-            assemble(train, feats)
-        )
-        coefs = model.coefficients.toArray()
-        drop = max(1, min(len(feats) - n, int(len(feats) * step)))
-        order = sorted(range(len(feats)), key=lambda i: (abs(coefs[i]), feats[i]))
-        gone = {feats[i] for i in order[:drop]}
-        feats = [f for f in feats if f not in gone]
-    return feats
+def car_price_regression_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regression table of price on the features that backward elimination leaves, with the fit statistics."""
+    data = cars(spark, base_dir).select(*[F.col(f).cast("double") for f in NUMERIC_FEATURES], F.col(TARGET).cast("double"))
+    dropped = {step[1] for step in backward_elimination(data, NUMERIC_FEATURES, TARGET)}
+    fit = ols(data, [f for f in NUMERIC_FEATURES if f not in dropped], TARGET)
+    shared = (fit.r2, fit.r2_adj, fit.f_value, fit.aic, fit.bic)
+    rows = [(*term, round(p, 3), *shared) for *term, p in zip(fit.names, fit.coefficients, fit.std_errors, fit.t_values, fit.p_values)]
+    numbers = ("coefficient", "std_error", "t_value", "p_value", "r2", "adj_r2", "f_value", "aic", "bic")
+    return spark.createDataFrame(rows, "term string, " + ", ".join(f"{n} double" for n in numbers))
 
 
-def fit_price_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict:
-    """Split, encode, scale, select ten features and fit least squares; the scaler and model are saved."""
+def car_features(raw: DataFrame) -> DataFrame:
+    """Model inputs of any cars."""
+    named = raw.withColumn("brand", brand()).withColumn("symboling", F.col("symboling").cast("string"))
+    return named.select("car_ID", F.col(TARGET).cast("double").alias(TARGET), *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+
+
+def fit_price_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
+    """Encode, scale, select ten features and fit least squares on 70% of the cars; returns where the pipeline is saved."""
 
     def build():
-        c = cars(spark, base_dir).withColumn("brand", brand()).withColumn("symboling", F.col("symboling").cast("string"))
-        split = train_test_split(c, "car_ID", 0.7, SEED)
+        split = train_test_split(car_features(cars(spark, base_dir)), "car_ID", 0.7, SEED)
         train = split.where(F.col("split") == "train")
-        encoder = fit_one_hot(train, CATEGORICAL_FEATURES)
-        scaler = fit_minmax_scaler(train, NUMERIC_FEATURES)
-        enc = scaler.transform(encoder.transform(split), NUMERIC_FEATURES)
-        candidates = NUMERIC_FEATURES + encoder.names()
-        enc = enc.select("car_ID", "split", F.col(TARGET).cast("double").alias(TARGET), *candidates).cache()
-        train_enc = enc.where(F.col("split") == "train")
-        selected = _select_features(train_enc, candidates, TARGET, N_SELECTED)
-        lr = LinearRegression(featuresCol="features", labelCol=TARGET, regParam=0.0, solver="normal")
-        try:
-            model = lr.fit(assemble(train_enc, selected))
-        except Exception:
-            model = LinearRegression(featuresCol="features", labelCol=TARGET, regParam=1e-6, solver="l-bfgs").fit(
-                assemble(train_enc, selected)
-            )
-        path = output_path(spark, "car_price_model", out_dir)
-        save_model(model, f"{path}/model")
-        spark.createDataFrame(scaler.to_rows(), "column string, minimum double, range double").write.parquet(f"{path}/scaler")
-        scored = model.transform(assemble(enc, selected)).select("car_ID", "split", TARGET, "prediction")
-        return {"scored": scored, "features": selected, "path": path}
-
-    return fitted(spark, ("car_model", base_dir), build)
+        estimator = LinearRegression(featuresCol="features", labelCol=TARGET)
+        model = fit_selected(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, TARGET, N_SELECTED, MinMaxScaler(), estimator)
+        path = f"{output_path(spark, 'car_price_model', out_dir)}/model"
+        save_model(model, path)
+        return path
+
+    return fitted(cars(spark, base_dir), "car price model", build)
+
+
+def price_cars(raw: DataFrame, model_path: str) -> DataFrame:
+    """Price any cars with a saved model; ``split`` tells which of them it was trained on."""
+    scored = PipelineModel.load(model_path).transform(train_test_split(car_features(raw), "car_ID", 0.7, SEED))
+    return scored.select("car_ID", "split", TARGET, F.col("prediction").alias("predicted_price"))
 
 
 def car_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, R^2 and RMSE of the price model on the training and test parts."""
-    scored = fit_price_model(spark, base_dir)["scored"]
+    scored = price_cars(cars(spark, base_dir), fit_price_model(spark, base_dir))
     rows = []
     for part in ["train", "test"]:
-        m = regression_metrics(scored.where(F.col("split") == part), TARGET, "prediction").first()
+        m = regression_metrics(scored.where(F.col("split") == part), TARGET, "predicted_price").first()
         rows.append((part, m["n_rows"], m["r2"], m["rmse"]))
     return spark.createDataFrame(rows, "split string, n_rows bigint, r2 double, rmse double")
 
 
+def car_price_predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Price and residual of every car by the saved model; the histogram of training residuals is written."""
+    scored = price_cars(cars(spark, base_dir), fit_price_model(spark, base_dir))
+    scored = scored.withColumn("residual", F.col(TARGET) - F.col("predicted_price"))
+    bins = histogram(scored.where(F.col("split") == "train"), "residual", 20)
+    bins.write.mode("overwrite").parquet(f"{output_path(spark, 'car_price_predictions', out_dir)}/residual_histogram")
+    return scored
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over a view named ``cars``.
 

@@ -138,7 +138,7 @@ def fit_churn_models(spark: SparkSession, base_dir: str) -> dict:
         models["forest"] = tuned(rf, rgrid, train, "recallByLabel", metric_label=1).bestModel
         return {"models": models, "test": test, "attrs": attrs}
 
-    return fitted(spark, ("churn", base_dir), build)
+    return fitted(read_table(spark, base_dir, "subscribers"), "churn models", build)
 
 
 def churn_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from caselab.functions.bands import argmax_column
 from caselab.functions.text import first_token, normalise_key, strip_non_ascii
 from caselab.operators.profile import candidate_keys
 from caselab.operators.rows import top_k
-from caselab.session import output_path, small_side
+from caselab.session import output_path
 from caselab.sources.files import read_delimited
 from caselab.sources.tables import read_table
 
@@ -162,7 +162,7 @@ def repaired_mapping(mapping: DataFrame) -> DataFrame:
 def sector_lookup(companies_df: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each company's primary category and main sector (NULL when unmapped)."""
     c = companies_df.select("permalink", first_token("category_list", "|").alias("primary_category"))
-    m = small_side(repaired_mapping(mapping))
+    m = repaired_mapping(mapping)
     return c.join(m, F.lower(c["primary_category"]) == m["category_key"], "left").select(
         "permalink", "primary_category", "main_sector"
     )

@@ -2,13 +2,14 @@
 
 'Select' in a lead form means 'not chosen' and is read as missing.  The
 model uses the columns the screen keeps: Yes/No flags become 1/0,
-categories are one-hot encoded (first level dropped), numeric columns are
-standardised with training statistics.  Features are chosen by recursive
-elimination on logistic fits, each a distributed Spark ML job.
+categories are one-hot encoded, numeric columns are standardised with
+training statistics, and the weakest features are eliminated one by one.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -16,8 +17,8 @@ from pyspark.sql.types import NumericType, StringType
 from caselab.functions.text import map_values
 from caselab.operators.clean import trim_iqr
 from caselab.operators.evaluate import binary_metrics, cutoff_sweep, optimal_cutoff, roc_auc, roc_auc_from_curve, roc_curve
-from caselab.operators.features import fit_one_hot, fit_standard_scaler, train_test_split
-from caselab.operators.models import assemble, logistic, positive_probability, save_model
+from caselab.operators.features import train_test_split
+from caselab.operators.models import fit_selected, positive_probability, save_model
 from caselab.operators.profile import describe_categorical
 from caselab.session import fitted, output_path
 from caselab.sources.files import nulls_from_tokens
@@ -96,70 +97,51 @@ def lead_outlier_trim(spark: SparkSession, base_dir: str) -> DataFrame:
     return trim_iqr(d, NUMERIC_TRIM, 1.5).select("prospect_id", *NUMERIC_TRIM)
 
 
-def _prepared(spark: SparkSession, base_dir: str):
-    """Kept columns with 'Select' as NULL, flags as 0/1; rows missing a numeric value dropped."""
-    raw = leads(spark, base_dir)
-    kept = [r.column_name for r in column_screen(raw).where("kept").collect()]
-    kept = [c for c in raw.columns if c in kept]
-    d = nulls_from_tokens(raw.select(*kept), (NOT_CHOSEN,))
-    numeric = [c for c in kept if isinstance(d.schema[c].dataType, NumericType) and c not in ALWAYS_KEPT]
-    text = [c for c in kept if isinstance(d.schema[c].dataType, StringType) and c not in ALWAYS_KEPT]
-    flags = []
-    for c in text:
-        vals = d.select(c).where(F.col(c).isNotNull()).distinct().limit(3).collect()
-        if vals and {v[0] for v in vals} <= set(YES_NO):
-            flags.append(c)
-    cats = [c for c in text if c not in flags]
-    d = d.withColumns({c: map_values(c, YES_NO).cast("double") for c in flags}).na.drop(subset=numeric)
-    return d, numeric, flags, cats
+def lead_features(raw: DataFrame, numeric, flags, categories) -> DataFrame:
+    """Model inputs of any leads: 'Select' as NULL, flags as 0/1, rows that miss a number left out."""
+    chosen = nulls_from_tokens(raw, (NOT_CHOSEN,))
+    yes = {c: F.coalesce(map_values(c, YES_NO).cast("double"), F.lit(0.0)) for c in flags}
+    return chosen.withColumns(yes).na.drop(subset=list(numeric)).select(*IDENTIFIERS, LABEL, *numeric, *flags, *categories)
+
+
+def _kinds(raw: DataFrame):
+    """The screen's kept columns: numbers, Yes/No flags and categories."""
+    kept = {r.column_name for r in column_screen(raw).where("kept").collect()} - set(ALWAYS_KEPT)
+    numeric = [f.name for f in raw.schema if f.name in kept and isinstance(f.dataType, NumericType)]
+    text = [f.name for f in raw.schema if f.name in kept and isinstance(f.dataType, StringType)]
+    other = raw.agg(*[F.count_if(~F.col(c).isin(*YES_NO, NOT_CHOSEN)).alias(c) for c in text]).first()
+    flags = [c for c in text if not other[c]]
+    return numeric, flags, [c for c in text if c not in flags]
 
 
 def fit_lead_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict:
-    """Split, encode, scale, select features and fit the conversion model; saved for scoring."""
+    """Split, encode, scale, select features and fit the conversion model.
+
+    The whole pipeline is saved below ``path``; with ``lead_features`` it scores new leads.
+    """
 
     def build():
-        d, numeric, flags, cats = _prepared(spark, base_dir)
-        split = train_test_split(d, "prospect_id", 0.7, SEED)
-        train = split.where(F.col("split") == "train")
-        encoder = fit_one_hot(train, cats)
-        scaler = fit_standard_scaler(train, numeric)
-        enc = scaler.transform(encoder.transform(split), numeric).withColumns(
-            {c: F.coalesce(F.col(c), F.lit(0.0)) for c in flags}
-        )
-        candidates = numeric + flags + encoder.names()
-        enc = enc.select("prospect_id", "lead_number", "split", F.col(LABEL).cast("double").alias(LABEL), *candidates).cache()
-        train_enc = enc.where(F.col("split") == "train")
-        selected = recursive_elimination(train_enc, candidates, N_FEATURES)
-        model = logistic(assemble(train_enc, selected), LABEL, reg=0.0, max_iter=200)
+        raw = leads(spark, base_dir)
+        numeric, flags, categories = _kinds(raw)
+        split = train_test_split(lead_features(raw, numeric, flags, categories), "prospect_id", 0.7, SEED)
+        estimator = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=200)
+        scaler = StandardScaler(withMean=True, withStd=True)
+        model = fit_selected(split.where(F.col("split") == "train"), [*numeric, *flags], categories, LABEL, N_FEATURES, scaler, estimator)
         path = output_path(spark, "lead_conversion_model", out_dir)
         save_model(model, f"{path}/model")
-        spark.createDataFrame(scaler.to_rows(), "column string, centre double, scale double").write.parquet(f"{path}/scaler")
-        spark.createDataFrame(
-            [(c, str(v)) for c, lv in encoder.levels.items() for v in lv], "column string, level string"
-        ).write.parquet(f"{path}/encoder")
-        scored = model.transform(assemble(enc, selected)).select(
-            "prospect_id", "lead_number", "split", F.col(LABEL).cast("int").alias(LABEL), positive_probability().alias("p")
-        ).cache()
-        return {"scored": scored, "features": selected, "path": path}
+        scored = model.transform(split).select(*IDENTIFIERS, "split", F.col(LABEL).cast("int").alias(LABEL), positive_probability().alias("p"))
+        return {"scored": scored.cache(), "path": path, "inputs": (numeric, flags, categories)}
 
-    return fitted(spark, ("lead_model", base_dir), build)
+    return fitted(leads(spark, base_dir), "lead model", build)
 
 
-def recursive_elimination(train: DataFrame, candidates, n: int, step: float = 0.2) -> list:
-    """Drop the features with the smallest absolute coefficients until ``n`` remain.
-
-    Each round refits a logistic model and removes ``step`` of the features
-    left (at least one), never going below ``n``.
-    """
-    feats = list(candidates)
-    while len(feats) > n:
-        model = logistic(assemble(train, feats), LABEL, reg=0.0, max_iter=100)
-        coefs = model.coefficients.toArray()
-        drop = max(1, min(len(feats) - n, int(len(feats) * step)))
-        order = sorted(range(len(feats)), key=lambda i: (abs(coefs[i]), feats[i]))
-        gone = {feats[i] for i in order[:drop]}
-        feats = [f for f in feats if f not in gone]
-    return feats
+def lead_source_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leads and conversion rate per source, whatever the case of its name."""
+    named = leads(spark, base_dir).select(F.lower("lead_source").alias("lead_source"), LABEL)
+    counts = named.where(F.col("lead_source") != NOT_CHOSEN.lower()).groupBy("lead_source").agg(
+        F.count("*").alias("n_leads"), F.count_if(F.col(LABEL) == 1).alias("n_converted")
+    )
+    return counts.withColumn("conversion_rate", F.col("n_converted") / F.col("n_leads"))
 
 
 def lead_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,6 +259,11 @@ FROM leads"""
     for c, t in LEAD_COLUMNS
 ) + ")"
 
+LEAD_SOURCE_CONVERSION_SQL = """
+SELECT lower(lead_source) AS lead_source, count(*) AS n_leads, count(*) FILTER (WHERE converted = 1) AS n_converted,
+       count(*) FILTER (WHERE converted = 1) / count(*) AS conversion_rate
+FROM leads WHERE lower(lead_source) <> 'select' GROUP BY ALL"""
+
 LEAD_OUTLIER_TRIM_SQL = """
 WITH s0 AS (SELECT * FROM leads WHERE totalvisits IS NOT NULL AND total_time_spent_on_website IS NOT NULL
                                    AND page_views_per_visit IS NOT NULL),

@@ -111,6 +111,19 @@ DIMENSIONS = [
     "addr_state",
 ]
 
+# Attributes ranked as drivers of default.
+DRIVERS = [
+    "purpose",
+    "term_months",
+    "home_ownership",
+    "grade",
+    "verification_status",
+    "pub_rec_bankruptcies",
+    "emp_years",
+    "int_rate_pct",
+    "income_band",
+]
+
 # Default-rate bands of interest rates: (label, lower, upper), left-closed.
 RATE_BANDS = [("Very Low", None, 8), ("Low", 8, 20), ("Mid", 20, 35), ("High", 35, 51), ("Very High", 51, None)]
 
@@ -157,7 +170,9 @@ def type_loans(df: DataFrame) -> DataFrame:
 
 def clean_loans(df: DataFrame) -> DataFrame:
     """The cleaned analysis columns (a fixed schema)."""
-    typed = type_loans(df)
+    # Without the free text, which only the written table keeps, telling repeats apart is cheap.
+    source = {c for c, _ in CLEAN_COLUMNS} | set(MONTH_YEAR_COLUMNS) | {"term", "int_rate", "revol_util", "emp_length"}
+    typed = type_loans(df.select([c for c in df.columns if c in source]))
     return typed.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS])
 
 
@@ -202,7 +217,7 @@ def default_rate_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _default_counts(df: DataFrame, key) -> DataFrame:
-    return df.groupBy(key).agg(
+    return df.groupBy(*([key] if isinstance(key, str) else key)).agg(
         F.count_if(F.col("loan_status") == CHARGED_OFF).alias("n_charged_off"),
         F.count_if(F.col("loan_status") == FULLY_PAID).alias("n_fully_paid"),
     ).withColumn(
@@ -239,6 +254,35 @@ def loan_income_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def loan_purpose_grade_default(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default rate of each loan purpose within each grade."""
+    counts = _default_counts(_settled(_clean(spark, base_dir)), ["grade", "purpose"])
+    total = F.col("n_charged_off") + F.col("n_fully_paid")
+    return counts.select("grade", "purpose", "n_charged_off", "n_fully_paid", total.alias("n_total"), "default_rate_pct")
+
+
+def loan_driver_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loan attributes by how strongly they go with default: the root of chi-square over loans."""
+    edges = [b[1] for b in INCOME_BANDS] + [None]
+    band = bucketize("annual_inc", edges, [b[0] for b in INCOME_BANDS], closed="right", open_ends=False)
+    settled = _settled(_clean(spark, base_dir)).withColumns({"income_band": band, "int_rate_pct": F.floor("int_rate_pct")})
+    levels = F.inline(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("level")) for c in DRIVERS]))
+    bad, good = F.col("n_charged_off"), F.col("n_fully_paid")
+    counts = _default_counts(settled.select("loan_status", levels), ["attribute", "level"]).drop("default_rate_pct")
+    whole = counts.groupBy("attribute").agg(F.count("*").alias("n_levels"), F.sum(bad).alias("all_bad"), F.sum(good).alias("all_good"))
+    loans_, part = F.col("all_bad") + F.col("all_good"), bad + good
+
+    def cell(count, outcome):
+        expected = part * outcome / loans_
+        return F.when(expected > 0, (count - expected) ** 2 / expected).otherwise(0.0)
+
+    chi = F.sum(cell(bad, F.col("all_bad")) + cell(good, F.col("all_good")))
+    ranked = counts.join(whole, "attribute").groupBy("attribute", "n_levels", "all_bad", "all_good").agg(chi.alias("chi"))
+    strength = F.when(F.least("all_bad", "all_good", F.col("n_levels") - 1) > 0, F.sqrt(F.col("chi") / loans_)).otherwise(0.0)
+    order = Window.orderBy(F.col("strength").desc(), "attribute")  # one row per attribute
+    return ranked.select("attribute", "n_levels", strength.alias("strength")).withColumn("driver_rank", F.row_number().over(order))
+
+
 def loan_income_trim(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loans with income between its 5th and 95th percentiles (inclusive), with the bounds."""
     kept, (p5, p95) = trim_percentiles(_clean(spark, base_dir), "annual_inc", 0.05, 0.95)
@@ -269,12 +313,12 @@ def loan_table_info(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_amount_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten equal-width bins of loan amount over distinct loans."""
-    return histogram(loans(spark, base_dir).distinct(), "loan_amnt", 10)
+    return histogram(loans(spark, base_dir).select("id", "loan_amnt").distinct(), "loan_amnt", 10)
 
 
 def income_density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian kernel density of income on a 200-point grid, per settled loan outcome."""
-    d = loans(spark, base_dir).distinct().withColumn("loan_status", F.upper(F.col("loan_status")))
+    d = loans(spark, base_dir).select("id", "annual_inc", "loan_status").distinct().withColumn("loan_status", F.upper(F.col("loan_status")))
     d = d.where(F.col("loan_status").isin(CHARGED_OFF, FULLY_PAID))
     return kernel_density(d, "annual_inc", "loan_status", 200)
 
@@ -294,6 +338,12 @@ def _month_year_sql(c: str) -> str:
     )
 
 
+LOAN_PURPOSE_GRADE_DEFAULT_SQL = """
+WITH d AS (SELECT DISTINCT id, upper(trim(grade)) AS grade, upper(trim(purpose)) AS purpose, upper(trim(loan_status)) AS s FROM loans)
+SELECT grade, purpose, count(*) FILTER (WHERE s = 'CHARGED OFF') AS n_charged_off, count(*) FILTER (WHERE s = 'FULLY PAID') AS n_fully_paid,
+       count(*) AS n_total, 100.0 * count(*) FILTER (WHERE s = 'CHARGED OFF') / count(*) AS default_rate_pct
+FROM d WHERE s IN ('CHARGED OFF', 'FULLY PAID') GROUP BY ALL"""
+
 LOAN_CLEAN_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM loans)
 SELECT id, loan_amnt,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caselab.functions.time import seconds_between, time_slot, to_timestamp_dayfirst
+from caselab.functions.time import RIDE_SLOTS, seconds_between, time_slot, to_timestamp_dayfirst
 from caselab.operators.aggregate import supply_demand_gap
 from caselab.operators.rows import top_k
 from caselab.sources.tables import read_table
@@ -55,6 +55,19 @@ def top_cancelling_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_k(c, "driver_id", 5, name="n_cancelled").select("driver_id", "n_cancelled", "rank")
 
 
+def ride_driver_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed trips and cancellations of every driver in every time slot, idle slots included."""
+    p = ride_request_parse(spark, base_dir).where(F.col("driver_id").isNotNull())
+    slots = [F.struct(F.lit(name).alias("time_slot"), F.lit(0).alias("done"), F.lit(0).alias("refused")) for name, _ in RIDE_SLOTS]
+    own = F.struct("time_slot", (F.col("status") == COMPLETED).cast("int").alias("done"), (F.col("status") == CANCELLED).cast("int").alias("refused"))
+    idle = p.select("driver_id").distinct().select("driver_id", F.inline(F.array(*slots)))
+    both = idle.union(p.where(F.col("time_slot").isNotNull()).select("driver_id", own.alias("r")).select("driver_id", "r.*"))
+    done, refused = F.coalesce(F.sum("done"), F.lit(0)), F.coalesce(F.sum("refused"), F.lit(0))
+    by = both.groupBy("driver_id", "time_slot").agg(done.alias("n_completed"), refused.alias("n_cancelled"))
+    answered = F.col("n_completed") + F.col("n_cancelled")
+    return by.withColumn("completed_share", F.when(answered > 0, F.col("n_completed") / answered))
+
+
 def demand_gap_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests (demand), completed trips (supply) and the gap per pickup point and hour."""
     p = ride_request_parse(spark, base_dir).where(F.col("request_hour").isNotNull())

@@ -147,6 +147,23 @@ def trip_fare_by_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def trip_fare_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean fare of valid trips per pickup month, and how far it lies above the other month's."""
+    month = F.month("tpep_pickup_datetime").cast("int").alias("month")
+    by = valid_trips(trips(spark, base_dir)).groupBy(month).agg(F.count("*").alias("n_trips"), F.avg("fare_amount").alias("mean"))
+    other = by.select((F.lit(23) - F.col("month")).alias("month"), F.col("mean").alias("other"))  # 11 and 12
+    above = F.when(F.col("other") != 0, F.lit(100.0) * (F.col("mean") / F.col("other") - 1))
+    return by.join(other, "month", "left").select("month", "n_trips", F.round("mean", 2).alias("avg_fare"), F.round(above, 2).alias("pct_above_other"))
+
+
+def trip_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of valid trips and mean tip per payment type; cash tips are not recorded."""
+    by = valid_trips(trips(spark, base_dir)).groupBy("payment_type").agg(F.count("*").alias("n_trips"), F.avg("tip_amount").alias("tip"))
+    share = F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy())  # one row per payment type
+    tip = F.when(~F.col("payment_type").eqNullSafe(F.lit(CASH)), F.col("tip"))
+    return by.select("payment_type", "n_trips", share.alias("trip_share"), tip.alias("mean_tip"))
+
+
 def _pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both are non-NULL; NULL when either is constant."""
     both = x.isNotNull() & y.isNotNull()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,25 +34,23 @@ def scalars(df: DataFrame) -> dict:
     return rows[0].asDict()
 
 
-def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
-
-    The check runs a bounded job (``limit(max_rows + 1).count()``); beyond the
-    bound the frame is returned unchanged and Spark picks a shuffle join.
-    """
-    from pyspark.sql import functions as F
+_FITTED: dict = {}
 
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
+def fitted(inputs: DataFrame, analysis: str, build):
+    """Fit an analysis once for the files that ``inputs`` reads as they are now.
 
-_FITTED: dict = {}
+    Analyses of the same input share the fitted state.  Once a file changes,
+    the next call fits anew and the earlier state is dropped.
+    """
+    files = inputs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    key = (inputs.sparkSession.sparkContext.applicationId, tuple(inputs.inputFiles()[:1]), tuple(state))
+    if _FITTED.get(analysis, (None,))[0] != key:
+        _FITTED[analysis] = (key, build())
+    return _FITTED[analysis][1]
 
 
-def fitted(spark: SparkSession, key: tuple, build):
-    """Fit once per Spark application: later analyses of the same input reuse the fitted state."""
-    k = (spark.sparkContext.applicationId, *key)
-    if k not in _FITTED:
-        _FITTED[k] = build()
-    return _FITTED[k]
+def forget_fitted() -> None:
+    """Drop all fitted state, so that every analysis fits anew."""
+    _FITTED.clear()

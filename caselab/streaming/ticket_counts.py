@@ -14,6 +14,9 @@ summons numbers; run it with the RocksDB state store provider.
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,34 +27,31 @@ from caselab.streaming.common import file_stream_path
 KEYS = ["issue_date", "violation_code"]
 
 
-def _latest_version(spark: SparkSession, table_path: str) -> str | None:
-    try:
-        rows = spark.read.text(f"{table_path}/_latest").take(1)
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
-
-
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current version of a merged counts table."""
-    latest = _latest_version(spark, table_path)
-    if latest is None:
+    """The newest complete version of a merged counts table; empty before the first one."""
+    try:
+        newest = spark.read.text(f"{table_path}/versions").agg(F.max("value")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "issue_date date, violation_code int, n_tickets bigint")
-    return spark.read.parquet(latest)
+    return spark.read.parquet(f"{table_path}/{newest}")
 
 
 def merge_into(table_path: str):
-    """A ``foreachBatch`` function that merges a batch of totals into the table by key."""
+    """A ``foreachBatch`` function that merges a batch of totals into the table by key.
+
+    Every attempt writes a new folder and then adds its name to ``versions``,
+    so a failed or repeated attempt never touches what is there already.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = read_counts(spark, table_path)
-        version = f"{table_path}/v{batch_id:012d}"
+        version = f"v{batch_id:012d}-{time.time_ns():020d}"
         merged = current.join(batch.select(*KEYS), KEYS, "left_anti").unionByName(batch.select(*KEYS, "n_tickets"))
-        merged.write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(
-            f"{table_path}/_latest"
-        )
+        merged.write.parquet(f"{table_path}/{version}")
+        spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(f"{table_path}/versions")
 
     return merge
 
