@@ -67,7 +67,7 @@ def similar_groups(docs: DataFrame, work: str, key: str = "doc_id", text: str =
     lists = spark.read.parquet(f"{work}/lists")
 
     first = lists.filter("node <> head.node").filter(_may_link("n_grams", "at", "head.n_grams", "head.at", percent))
-    first = first.select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
+    first = first.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
     links.union(_verified(first, rows, size, percent, f"{work}/first")).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
     parts = connected_components(links, f"{work}/parts")
@@ -196,38 +196,49 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int, work:
     spark = rows.sparkSession
     pairs.write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
-    wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b"))
-    _grams_of(rows, wanted, size).write.parquet(f"{work}/grams")
+    _grams_of(rows, pairs, size).write.parquet(f"{work}/grams")
     grams = spark.read.parquet(f"{work}/grams")
-    both = pairs.join(grams.select(F.col("row").alias("a"), F.col("grams").alias("x")), "a")
-    both = both.join(grams.select(F.col("row").alias("b"), F.col("grams").alias("y")), "b")
+    # Few rows stand on side a, each in many pairs; a set is only sent to the side it is needed on.
+    both = pairs.join(grams.filter("in_b").select(F.col("row").alias("b"), F.col("grams").alias("y")), "b")
+    both = both.join(grams.filter("in_a").select(F.col("row").alias("a"), F.col("grams").alias("x")), "a")
     common = F.size(F.array_intersect("x", "y"))
     return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def _grams_of(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``row`` and its whole n-gram set for all wanted rows, and a few others.
+def _grams_of(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """The whole n-gram set of every row that occurs in ``pairs``, and of a few others.
 
-    Each task gets a bitmap with a bit for the hash of every wanted row, 4 MB
-    at any size of the corpus, so that other texts are passed over where they
-    are read.
+    ``in_a`` and ``in_b`` tell on which side a row may occur.  Each task gets a
+    bitmap for either side with a bit for the hash of every row, 4 MB at any
+    size of the corpus, so that other texts are passed over where they are read.
     """
-    bit = F.pmod(F.xxhash64("row"), F.lit(_BITS)) + 1  # bitmap functions count from 1
-    held = wanted.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket"))
-    bits = np.zeros(_BITS + 1, bool)
-    for bucket, found in held.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))")).collect():
-        first = (bucket - 1) * len(found) * 8 + 1
-        bits[first : first + len(found) * 8] = np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")
-    common = rows.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    common = rows.sparkSession.sparkContext.broadcast([np.packbits(_marked(pairs, side)) for side in ("a", "b")])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(common.value).astype(bool)
+        in_a, in_b = (np.unpackbits(bits).view(bool) for bits in common.value)
         for batch in batches:
-            for part in slices(iter([batch.filter(pa.array(wanted[batch.column("bit").to_numpy()]))]), "text"):
+            bits = batch.column("bit").to_numpy()
+            for part in slices(iter([batch.filter(pa.array(in_a[bits] | in_b[bits]))]), "text"):
                 found = [np.unique(g).view(np.int64) for g in _shingles(part, size)]
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(found, pa.list_(pa.int64()))], ["row", "grams"])
+                bits = part.column("bit").to_numpy()
+                columns = [part.column("row"), pa.array(in_a[bits]), pa.array(in_b[bits]), pa.array(found, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "in_a", "in_b", "grams"])
+
+    return rows.select("row", _bit("row").alias("bit"), "text").mapInArrow(sets, "row long, in_a boolean, in_b boolean, grams array<long>")
+
 
-    return rows.select("row", bit.alias("bit"), "text").mapInArrow(sets, "row long, grams array<long>")
+def _bit(row: str) -> Column:
+    return F.pmod(F.xxhash64(row), F.lit(_BITS)) + 1  # bitmap functions count from 1
+
+
+def _marked(pairs: DataFrame, side: str) -> np.ndarray:
+    """Which bits belong to rows on one side of the pairs."""
+    held = pairs.select(_bit(side).alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket"))
+    bits = np.zeros(_BITS + 1, bool)
+    for bucket, found in held.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))")).collect():
+        first = (bucket - 1) * len(found) * 8 + 1
+        bits[first : first + len(found) * 8] = np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")
+    return bits
 
 
 def _apart(lists: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -244,4 +255,4 @@ def _apart(lists: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     x, y = placed.filter("part <> main").alias("x"), placed.alias("y")
     either = (F.col("x.part") != F.col("y.part")) & ((F.col("y.part") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
     met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & either & _may_link("x.n_grams", "x.at", "y.n_grams", "y.at", percent))
-    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
