@@ -17,7 +17,9 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,9 @@ _BLOCKS = 64
 #: Bits that mark the rows whose sets are compared.
 _BITS = 1 << 25
 
+#: Bins of the histogram that tells most unlike sets apart.
+_BINS = 256
+
 
 def similar_groups(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``row``, ``key``, ``n_grams``, ``component`` and ``group`` of every row.
@@ -68,10 +73,10 @@ def similar_groups(docs: DataFrame, work: str, key: str = "doc_id", text: str =
 
     first = lists.filter("node <> head.node").filter(_may_link("n_grams", "at", "head.n_grams", "head.at", percent))
     first = first.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
-    links.union(_verified(first, rows, size, percent, f"{work}/first")).write.parquet(f"{work}/links")
+    links.union(_verified(first, sets, rows, size, percent, f"{work}/first")).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
     parts = connected_components(links, f"{work}/parts")
-    more = _verified(_apart(lists, parts, percent), rows, size, percent, f"{work}/apart")
+    more = _verified(_apart(lists, parts, percent), sets, rows, size, percent, f"{work}/apart")
     parts = connected_components(links.union(more), f"{work}/all_parts")
 
     placed = sets.select("row", "key", "n_grams", "digest").join(nodes, "digest", "left").join(parts, "node", "left")
@@ -133,12 +138,15 @@ def _frequencies(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _set_schema(rows: DataFrame) -> T.StructType:
-    added = T.StructType.fromDDL("n_grams long, digest binary, rarest array<long>, subsets array<binary>")
+    added = T.StructType.fromDDL("n_grams long, digest binary, bins binary, rarest array<long>, subsets array<binary>")
     return T.StructType([rows.schema["row"], rows.schema["key"], *added])
 
 
 def _sets(size: int, percent: int, most: int, common):
-    """Each row's set: its digest, the n-grams that its lists need, and for small sets the digests of all subsets one smaller."""
+    """Each row's set: its digest, its histogram, the n-grams that its lists need, and for small sets the digests of all subsets one smaller.
+
+    The histogram counts, modulo 256, the n-grams whose hashes fall into each bin.
+    """
 
     def digest(grams: np.ndarray) -> bytes:
         return blake2b(grams.tobytes(), digest_size=16).digest()
@@ -146,7 +154,7 @@ def _sets(size: int, percent: int, most: int, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = common.value
         for part in slices(batches, "text"):
-            counts, digests, rarest, subsets = [], [], [], []
+            counts, digests, bins, rarest, subsets = [], [], [], [], []
             for grams in _shingles(part, size):
                 grams = np.unique(grams)
                 n = len(grams)
@@ -155,12 +163,13 @@ def _sets(size: int, percent: int, most: int, common):
                 prefix = n - -(-percent * n // 100) + 1 if n else 0
                 counts.append(n)
                 digests.append(digest(grams))
+                bins.append(np.bincount((grams >> np.uint64(32)).astype(np.int64) % _BINS, minlength=_BINS).astype(np.uint8).tobytes())
                 rarest.append(grams[order[:prefix]].view(np.int64))
                 subsets.append([digest(np.delete(grams, i)) for i in range(n)] if 1 < n <= most + 1 else None)
-            columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.binary())]
+            columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(bins, pa.binary())]
             columns += [pa.array(rarest, pa.list_(pa.int64())), pa.array(subsets, pa.list_(pa.binary()))]
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), part.column("key"), *columns], ["row", "key", "n_grams", "digest", "rarest", "subsets"]
+                [part.column("row"), part.column("key"), *columns], ["row", "key", "n_grams", "digest", "bins", "rarest", "subsets"]
             )
 
     return run
@@ -191,10 +200,11 @@ def _may_link(n: str, at: str, other_n: str, other_at: str, percent: int) -> Col
     return sizes & ((100 + percent) * F.least(n - at, other_n - other_at) >= percent * (n + other_n))
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int, work: str) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame, size: int, percent: int, work: str) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     spark = rows.sparkSession
-    pairs.write.parquet(f"{work}/pairs")
+    pairs.write.parquet(f"{work}/met")
+    _alike(spark.read.parquet(f"{work}/met"), sets, percent).write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
     _grams_of(rows, pairs, size).write.parquet(f"{work}/grams")
     grams = spark.read.parquet(f"{work}/grams")
@@ -205,6 +215,30 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int, work:
     return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose histograms leave room for a link, which is most of those that link and few others.
+
+    Sets differ in at least as many n-grams as their histograms do.  Counts are
+    known modulo 256, so the shorter way round is what they differ by at least.
+    """
+    marks = _marks(pairs)
+
+    @F.pandas_udf("boolean")
+    def occurs(bits: pd.Series) -> pd.Series:
+        in_a, in_b = marks.value
+        return pd.Series(((in_a | in_b)[bits // 8] << (bits % 8) & 128) > 0)
+
+    @F.pandas_udf("long")
+    def apart(x: pd.Series, y: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, _BINS) for side in (x, y))
+        return pd.Series(np.minimum(x - y, y - x).sum(1, dtype=np.int64))
+
+    found = sets.select("row", "n_grams", "bins").filter(occurs(_bit("row")))
+    both = pairs.join(found.toDF("b", "n_b", "y"), "b").join(found.toDF("a", "n_a", "x"), "a")
+    total = F.col("n_a") + F.col("n_b")
+    return both.filter((100 + percent) * (total - apart("x", "y")) >= 2 * percent * total).select("a", "b")
+
+
 def _grams_of(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The whole n-gram set of every row that occurs in ``pairs``, and of a few others.
 
@@ -212,10 +246,10 @@ def _grams_of(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     bitmap for either side with a bit for the hash of every row, 4 MB at any
     size of the corpus, so that other texts are passed over where they are read.
     """
-    common = rows.sparkSession.sparkContext.broadcast([np.packbits(_marked(pairs, side)) for side in ("a", "b")])
+    marks = _marks(pairs)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_a, in_b = (np.unpackbits(bits).view(bool) for bits in common.value)
+        in_a, in_b = (np.unpackbits(bits).view(bool) for bits in marks.value)
         for batch in batches:
             bits = batch.column("bit").to_numpy()
             for part in slices(iter([batch.filter(pa.array(in_a[bits] | in_b[bits]))]), "text"):
@@ -231,6 +265,11 @@ def _bit(row: str) -> Column:
     return F.pmod(F.xxhash64(row), F.lit(_BITS)) + 1  # bitmap functions count from 1
 
 
+def _marks(pairs: DataFrame) -> Broadcast:
+    """A bitmap for either side of the pairs, sent to every task."""
+    return pairs.sparkSession.sparkContext.broadcast([np.packbits(_marked(pairs, side)) for side in ("a", "b")])
+
+
 def _marked(pairs: DataFrame, side: str) -> np.ndarray:
     """Which bits belong to rows on one side of the pairs."""
     held = pairs.select(_bit(side).alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket"))
