@@ -25,7 +25,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +93,28 @@ def ols(df: DataFrame, features, label: str, weight: str | None = None) -> Linea
     )
 
 
+@dataclass
+class LogitFit:
+    """Maximum-likelihood logit: a (coefficient, standard error, z, p) per term, intercept first."""
+
+    terms: dict
+    n: int
+    deviance: float
+
+
+def logit(df: DataFrame, names, label: str, features: str = "features") -> LogitFit:
+    """Unpenalised logit with intercept by iteratively reweighted least squares; ``names`` label the vector's entries."""
+    glm = GeneralizedLinearRegression(
+        family="binomial", link="logit", featuresCol=features, labelCol=label, regParam=0.0, maxIter=100, tol=1e-10
+    )
+    model = glm.fit(df)
+    s = model.summary
+    # Spark lists the intercept last in its coefficient statistics.
+    rows = zip([*model.coefficients, model.intercept], s.coefficientStandardErrors, s.tValues, s.pValues, strict=True)
+    terms = dict(zip([*names, "intercept"], (tuple(map(float, r)) for r in rows), strict=True))
+    return LogitFit({"intercept": terms.pop("intercept"), **terms}, int(s.numInstances), float(s.deviance))
+
+
 def logistic(
     features_df: DataFrame,
     label: str,
@@ -193,6 +215,8 @@ __all__ = [
     "with_folds",
     "positive_probability",
     "LinearFit",
+    "LogitFit",
+    "logit",
     "ols",
     "logistic",
     "tuned",
@@ -208,21 +232,6 @@ __all__ = [
 ]
 
 
-ROWS_PER_PARTITION = 50_000
-
-
-def sized_for_iterations(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache ``df`` in about one partition per ``rows_per_partition`` rows.
-
-    Iterative optimisers run one job per step; partitions sized by row
-    count keep each step's tasks worth scheduling on small inputs while
-    still spreading large inputs over the cluster.
-    """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    return df.repartition(parts).cache()
-
-
 @dataclass
 class LinearOvR:
     """One-vs-rest linear classifier: one weight row and intercept per class."""
@@ -282,7 +291,8 @@ def fit_linear_svm_ovr(
         _block_vector(dim, len(present))(F.col(x_col), F.col("_k")).alias("features"),
         (F.element_at(lookup, F.col("_k") + 1) == F.col("_label")).cast("double").alias("_y"),
     )
-    data = sized_for_iterations(expanded)
+    # Every optimiser step is one job; partitions of even size in bytes keep its tasks worth scheduling.
+    data = expanded.hint("rebalance").cache()
     svc = LinearSVC(
         featuresCol="features", labelCol="_y", regParam=reg / len(present), maxIter=max_iter, tol=tol,
         fitIntercept=False, standardization=False,

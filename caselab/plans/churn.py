@@ -126,12 +126,23 @@ def _model_inputs(spark: SparkSession, base_dir: str):
     return train.cache(), test.cache(), attrs
 
 
-def fit_churn_models(spark: SparkSession, base_dir: str) -> dict:
-    """Balanced logistic regression, and a tree and a forest tuned by 5-fold CV on recall."""
+def fit_churn_logistic(spark: SparkSession, base_dir: str) -> dict:
+    """Balanced logistic regression on the training subscribers, with both parts of the split."""
 
     def build():
         train, test, attrs = _model_inputs(spark, base_dir)
-        models = {"logistic": logistic(train, "churn", weight="weight", reg=0.001)}
+        return {"model": logistic(train, "churn", weight="weight", reg=0.001), "train": train, "test": test, "attrs": attrs}
+
+    return fitted(subscribers(spark, base_dir), "churn logistic", build)
+
+
+def fit_churn_models(spark: SparkSession, base_dir: str) -> dict:
+    """The logistic regression, and a tree and a forest tuned by 5-fold CV on recall."""
+
+    def build():
+        first = fit_churn_logistic(spark, base_dir)
+        train, test, attrs = first["train"], first["test"], first["attrs"]
+        models = {"logistic": first["model"]}
         dt, grid = decision_tree_grid("churn", "weight")
         models["tree"] = tuned(dt, grid, train, "recallByLabel", metric_label=1).bestModel
         rf, rgrid = random_forest_grid("churn", "weight")
@@ -152,6 +163,21 @@ def churn_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, accuracy double, sensitivity double, specificity double, auc double")
 
 
+def churn_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn probability of every high-value subscriber by the logistic model, flagged above 0.5."""
+    fit = fit_churn_logistic(spark, base_dir)
+    columns = ["mobile_number", "split", "churn", "features"]
+    scored = fit["model"].transform(fit["train"].select(columns).union(fit["test"].select(columns)))
+    probability = positive_probability()
+    return scored.select(
+        "mobile_number",
+        "split",
+        F.col("churn").cast("int").alias("churn"),
+        probability.alias("churn_probability"),
+        (probability > 0.5).cast("int").alias("predicted_churn"),
+    )
+
+
 def churn_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten attributes with the largest impurity importance in the churn forest."""
     fit = fit_churn_models(spark, base_dir)

@@ -8,8 +8,9 @@ training statistics, and the weakest features are eliminated one by one.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -17,8 +18,8 @@ from pyspark.sql.types import NumericType, StringType
 from caselab.functions.text import map_values
 from caselab.operators.clean import trim_iqr
 from caselab.operators.evaluate import binary_metrics, cutoff_sweep, optimal_cutoff, roc_auc, roc_auc_from_curve, roc_curve
-from caselab.operators.features import train_test_split
-from caselab.operators.models import fit_selected, positive_probability, save_model
+from caselab.operators.features import fit_standard_scaler, train_test_split
+from caselab.operators.models import fit_selected, logit, positive_probability, save_model
 from caselab.operators.profile import describe_categorical
 from caselab.session import fitted, output_path
 from caselab.sources.files import nulls_from_tokens
@@ -33,6 +34,7 @@ MAX_TOP_SHARE = 0.99
 CUTOFF = 0.52
 SWEEP_CUTOFFS = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.51, 0.52, 0.53]
 NUMERIC_TRIM = ["totalvisits", "total_time_spent_on_website", "page_views_per_visit"]
+FACTORS = ["do_not_email", "lead_origin", "lead_source", "last_activity", "current_occupation"]
 N_FEATURES = 15
 SEED = 42
 YES_NO = {"Yes": 1, "No": 0}
@@ -144,6 +146,43 @@ def lead_source_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.withColumn("conversion_rate", F.col("n_converted") / F.col("n_leads"))
 
 
+def _factor_inputs(df: DataFrame) -> DataFrame:
+    """Leads for the odds of conversion: text in lower case, 'select' as NULL, incomplete leads left out."""
+    chosen = df.select(LABEL, *NUMERIC_TRIM, *[F.nullif(F.lower(c), F.lit(NOT_CHOSEN.lower())).alias(c) for c in FACTORS])
+    complete = chosen.na.drop(subset=[LABEL, *NUMERIC_TRIM, "lead_source", "last_activity"])
+    return complete.fillna("other", ["current_occupation"])
+
+
+def _factor_levels(df: DataFrame) -> dict[str, list[str]]:
+    """Levels with both outcomes, but for each column's most frequent one (ties: alphabetically first)."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in FACTORS])
+    long = df.select(LABEL, F.inline(pairs)).where("level IS NOT NULL")
+    counts = long.groupBy("factor", "level").agg(F.count("*").alias("n"), F.sum(LABEL).alias("n_converted")).collect()
+    levels = {}
+    for c in FACTORS:
+        found = sorted((r for r in counts if r.factor == c), key=lambda r: (-r.n, r.level))
+        levels[c] = sorted(r.level for r in found[1:] if 0 < r.n_converted < r.n)
+    return {c: names for c, names in levels.items() if names}
+
+
+def lead_conversion_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How lead attributes move the log-odds of conversion, with standard errors and significance."""
+    used = _factor_inputs(leads(spark, base_dir)).cache()
+    levels = _factor_levels(used)
+    scaled = fit_standard_scaler(used, NUMERIC_TRIM).transform(used, NUMERIC_TRIM)
+    flags = [f"{c}_levels" for c in levels]
+    stages = [StringIndexerModel.from_labels(names, c, f"{c}_index", handleInvalid="keep") for c, names in levels.items()]
+    if levels:
+        stages.append(OneHotEncoder(inputCols=[f"{c}_index" for c in levels], outputCols=flags))
+    stages.append(VectorAssembler(inputCols=[*NUMERIC_TRIM, *flags], outputCol="features"))
+    encoded = Pipeline(stages=stages).fit(scaled).transform(scaled)
+    fit = logit(encoded, [*NUMERIC_TRIM, *[f"{c}={level}" for c, names in levels.items() for level in names]], LABEL)
+    used.unpersist()
+    rows = [(term, b, se, z, round(p, 3), fit.n, fit.deviance) for term, (b, se, z, p) in fit.terms.items()]
+    schema = "term string, coefficient double, std_error double, z_value double, p_value double, n_leads bigint, deviance double"
+    return spark.createDataFrame(rows, schema)
+
+
 def lead_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and test quality of the conversion model at cutoff 0.52."""
     scored = fit_lead_model(spark, base_dir)["scored"]

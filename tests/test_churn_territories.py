@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caselab.operators.evaluate import roc_auc
 from caselab.plans import churn as C
 from caselab.plans import territories as T
 from tests.oracle import assert_same, duck_rows
@@ -64,7 +65,7 @@ def test_territory_kmeans_laws(spark, sf001):
 
 def test_hopkins_in_range(spark, sf001):
     r = T.territory_hopkins(spark, sf001).first()
-    assert r.n_rows == 200 and r.m >= 1 and 0 <= r.hopkins <= 1
+    assert r.n_rows == 200 and r.m == 20 and 0 <= r.hopkins <= 1
 
 
 def test_nearest_neighbours_match_brute_force(spark):
@@ -131,3 +132,13 @@ def test_single_linkage_matches_brute_force(spark):
     same_got = {(i, j) for i in range(n) for j in range(n) if got[i] == got[j]}
     same_ref = {(i, j) for i in range(n) for j in range(n) if ref[i] == ref[j]}
     assert same_got == same_ref and len(set(got.values())) == 4
+
+
+def test_churn_scores_cover_high_value_subscribers(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    scores = C.churn_scores(spark, base).cache()
+    labels = C.high_value_churn_labels(spark, base).select("mobile_number", "churn")
+    assert scores.select("mobile_number", "churn").exceptAll(labels).count() == 0
+    assert scores.count() == labels.count()
+    assert scores.where("churn_probability NOT BETWEEN 0 AND 1 OR (churn_probability > 0.5) <> (predicted_churn = 1)").count() == 0
+    assert roc_auc(scores.where("split = 'test'"), "churn", "churn_probability") >= 0.75

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +62,31 @@ def test_exact_auc_counts_ties_half(spark):
     neg = [s for y, s in rows if y == 0]
     expected = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
     assert abs(roc_auc(df, "y", "s") - expected) < 1e-12
+
+
+def test_conversion_factors_match_newton_steps(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    got = {r.term: r for r in L.lead_conversion_factors(spark, base).collect()}
+    used = L._factor_inputs(L.leads(spark, base)).toPandas()
+    columns = {"intercept": np.ones(len(used))}
+    for c in L.NUMERIC_TRIM:
+        columns[c] = ((used[c] - used[c].mean()) / used[c].std(ddof=0)).to_numpy()
+    for c in L.FACTORS:
+        counts = used.groupby(c)[L.LABEL].agg(["size", "mean"]).reset_index().sort_values(["size", c], ascending=[False, True])
+        for level, mean in zip(counts[c][1:], counts["mean"][1:], strict=True):
+            if 0 < mean < 1:
+                columns[f"{c}={level}"] = (used[c] == level).to_numpy(dtype=float)
+    assert set(got) == set(columns)
+
+    x, y = np.column_stack(list(columns.values())), used[L.LABEL].to_numpy(dtype=float)
+    beta = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ beta))
+        spread = np.linalg.inv(x.T @ (x * (p * (1 - p))[:, None]))
+        beta += spread @ (x.T @ (y - p))
+    deviance = -2 * (y * np.log(p) + (1 - y) * np.log(1 - p)).sum()
+    for term, b, se in zip(columns, beta, np.sqrt(np.diag(spread)), strict=True):
+        r = got[term]
+        assert r.coefficient == pytest.approx(b, rel=1e-5, abs=1e-7) and r.std_error == pytest.approx(se, rel=1e-5)
+        assert r.p_value == pytest.approx(math.erfc(abs(b / se) / math.sqrt(2)), abs=6e-4)
+        assert r.n_leads == len(used) and r.deviance == pytest.approx(deviance, rel=1e-7)
