@@ -104,7 +104,10 @@ def best_paths(messages: DataFrame, work: str, branches: int = 1) -> DataFrame:
     leaves = rooted.join(parents, ["tree_key", "id"], "left_anti")
     ranks = Window.partitionBy("tree_key").orderBy((F.col("total") / F.col("depth")).desc(), F.col("depth").desc(), "id")
     path = leaves.withColumn("rank", F.row_number().over(ranks)).filter(F.col("rank") <= branches).select("tree_key", F.col("id").alias("leaf"), "rank", "id")
-    for jump in reversed(jumps):  # from the leaves, ever shorter jumps reach every ancestor once
+    for step, jump in reversed(list(enumerate(jumps))):  # from the leaves, ever shorter jumps reach every ancestor once
+        # Both the join and the union use the path so far; written, it is worked out once.
+        path.write.parquet(f"{work}/path{step}")
+        path = spark.read.parquet(f"{work}/path{step}")
         above = path.join(jump.select("tree_key", "id", "up"), ["tree_key", "id"]).filter("up is not null")
         path = path.union(above.select("tree_key", "leaf", "rank", F.col("up").alias("id")))
     placed = path.join(rooted.select("tree_key", "id", "depth"), ["tree_key", "id"])
