@@ -85,7 +85,8 @@ def _sha256(text: str) -> str:
 
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts of the fixed kinds, and all spans as ``kind:start:end``."""
-    found = secrets.scan(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = secrets.scan(docs, vocabulary=tokenizer_path("byte_bpe_50k.tiktoken"))
 
     def told(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from types import MappingProxyType
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caselab.llm.tokenizers import word_ranks
+
 
 class Span(NamedTuple):
     """A secret in code points, ``end`` exclusive."""
@@ -29,10 +32,10 @@ ASSIGN = re.compile(rf"(password|passwd|secret|token|api_?key){_VALUE}", re.IGNO
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Further words that introduce a credential, whose value counts if it is hard to guess.
+#: Further words that introduce a credential, what leads to its value, and the value, which counts if it is hard to guess.
 CONTEXT = re.compile(
     r"""(?<![A-Za-z0-9])(?:password|passphrase|passwd|passcode|pwd|pass|secret|token|credentials?|api[_-]?key|access[_-]?key|private[_-]?key|auth)"""
-    r"""["']?(?:\x20+is)?\x20*[:=]?\x20*["'`]?([^\s"'`]{6,})""",
+    r"""(["'`]?(?:\x20+is\b)?\x20*[:=]?\x20*["'`]?)([^\s"'`]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 
@@ -53,6 +56,7 @@ COMMON = (
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 
 _SPANS = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("kind", T.StringType()).add("end", T.IntegerType()))
+_LETTERS = re.compile(r"[A-Za-z]+")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 _STEPS = {(a, b) for row in KEYBOARD for a, b in zip(row, row[1:], strict=False)}
 _STEPS |= {(b, a) for a, b in _STEPS}
@@ -60,10 +64,11 @@ _RANKS = {w: r for r, w in enumerate(COMMON, 1)}
 _LONGEST = max(map(len, COMMON))
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, words: Mapping[str, int] = MappingProxyType({})) -> float:
     """Guesses needed for ``value``, as a power of ten, when it is cut in the way that costs least.
 
-    A span is a common word (its rank), a date (days in two centuries), a
+    A span is a common word (its rank), a whole run of letters that ``words``
+    holds in lower case (its rank there), a date (days in two centuries), a
     repeat or a keyboard walk (first character, length), or single characters
     tried out from an alphabet of the value's size.  ``best[i]`` is the least
     cost of the first i characters, so time grows with the value's length.
@@ -76,12 +81,15 @@ def guess_cost(value: str) -> float:
     for begin in range(len(value)):
         if value[begin].isdigit() and (m := _DATE.match(value, begin)):
             dates.setdefault(m.end(), []).append(begin)
+    runs = {m.end(): m.start() for m in _LETTERS.finditer(value)} if words else {}
     for end in range(1, len(value) + 1):
         costs = [best[-1] + single]
         for size in range(2, min(end, _LONGEST) + 1):
             if rank := _RANKS.get(low[end - size : end]):
                 shifted = value[end - size : end] != low[end - size : end]
                 costs.append(best[end - size] + math.log10(rank * (1 + shifted) + 1))
+        if end in runs and (rank := words.get(low[runs[end] : end])):
+            costs.append(best[runs[end]] + math.log10(rank + 1))
         costs += [best[begin] + math.log10(366 * 200) for begin in dates.get(end, ())]
         if end > 1:
             walk = walk + 1 if (low[end - 2], low[end - 1]) in _STEPS else 0
@@ -93,18 +101,34 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def find_spans(text: str, hard: float = HARD_TO_GUESS) -> list[Span]:
-    """All spans of a text, by start and then by kind as listed.  None of the fixed ones depends on the guess cost."""
+def _is_secret(value: str, introduced: bool, hard: float, words: Mapping[str, int]) -> bool:
+    """Whether the value beside a credential word is hard to guess and no prose.
+
+    Prose has no digits, so a value with digits is never made of ordinary
+    ``words``.  One without digits counts only if ':', '=', "is" or a quote
+    introduced it, and if its letters have case: scripts without case often
+    have no spaces either, and whole sentences would look like one value.
+    """
+    if any(map(str.isdigit, value)):
+        return guess_cost(value) >= hard
+    cased = all(c.lower() != c.upper() for c in value if c.isalpha())
+    return introduced and cased and guess_cost(value, words) >= hard
+
+
+def find_spans(text: str, hard: float = HARD_TO_GUESS, words: Mapping[str, int] = MappingProxyType({})) -> list[Span]:
+    """All spans of a text, by start and then by kind as listed.  None of the fixed ones depends on the guess cost.
+
+    ``words`` ranks ordinary words, which are easy to guess: "the token is invalid" holds no secret.
+    """
     found = [Span(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [Span(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     low = text.lower()
     if any(hint in low for hint in _HINTS):
         found += [Span(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         for m in CONTEXT.finditer(text):
-            value = m[1].rstrip(".,;:!?)")
-            # Prose after a word such as "token" has no digits; nearly all secrets do.
-            if any(map(str.isdigit, value)) and guess_cost(value) >= hard:
-                found.append(Span(m.start(1), "password", m.start(1) + len(value)))
+            value = m[2].rstrip(".,;:!?)")
+            if _is_secret(value, bool(m[1].strip()), hard, words):
+                found.append(Span(m.start(2), "password", m.start(2) + len(value)))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
@@ -119,11 +143,14 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[at:]])
 
 
-def scan(docs: DataFrame, text: str = "text", spans: str = "secrets", redacted: str | None = None) -> DataFrame:
+def scan(
+    docs: DataFrame, text: str = "text", spans: str = "secrets", redacted: str | None = None, vocabulary: str | None = None
+) -> DataFrame:
     """Add the column ``spans`` (start, kind, end) and, if named, one with the redacted text.
 
     A NULL text has no spans and stays NULL.  Columns of the same names are
-    replaced; ``redacted`` may name the text column itself.
+    replaced; ``redacted`` may name the text column itself.  ``vocabulary`` is
+    the rank file of a byte-level BPE, whose whole words count as ordinary ones.
     """
     added = [spans, *([redacted] if redacted else [])]
     held = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added or c == text])
@@ -133,9 +160,10 @@ def scan(docs: DataFrame, text: str = "text", spans: str = "secrets", redacted:
     schema = schema.add(redacted, "string") if redacted else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ranks(vocabulary) if vocabulary else {}
         for batch in batches:
             texts = batch.column(text).to_pylist()
-            found = [find_spans(t or "") for t in texts]
+            found = [find_spans(t or "", words=words) for t in texts]
             columns = [batch.column(c) for c in kept] + [pa.array([[s._asdict() for s in x] for x in found], kind)]
             if redacted:
                 columns.append(pa.array([redact(t, s) if s else t for t, s in zip(texts, found, strict=True)], pa.string()))

@@ -32,6 +32,14 @@ def _rank_file(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, {}
 
 
+@lru_cache(maxsize=2)
+def word_ranks(path: str) -> dict[str, int]:
+    """The whole words of a rank file in lower case, from 1 for the most frequent: its tokens of a space and ASCII letters."""
+    ranks, _ = _rank_file(path)
+    words = (t[1:].decode().lower() for t in sorted(ranks, key=ranks.get) if t[:1] == b" " and t[1:].isalpha())
+    return {word: rank for rank, word in enumerate(dict.fromkeys(words), 1)}
+
+
 def _json_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     with open(path, encoding="utf-8") as file:
         held = json.load(file)

@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret replaced by its kind in brackets."""
     spans = "secrets_"
-    clean = secrets.scan(docs, spans=spans, redacted="text")
+    clean = secrets.scan(docs, spans=spans, redacted="text", vocabulary=tokenizer_path("byte_bpe_50k.tiktoken"))
     chars = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return clean.withColumns(chars).select(docs.columns)
 
