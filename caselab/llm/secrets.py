@@ -32,15 +32,20 @@ ASSIGN = re.compile(rf"(password|passwd|secret|token|api_?key){_VALUE}", re.IGNO
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Further words that introduce a credential, what leads to its value, and the value, which counts if it is hard to guess.
+#: Further words that introduce a credential.
 CONTEXT = re.compile(
-    r"""(?<![A-Za-z0-9])(?:password|passphrase|passwd|passcode|pwd|pass|secret|token|credentials?|api[_-]?key|access[_-]?key|private[_-]?key|auth)"""
-    r"""(["'`]?(?:\x20+is\b)?\x20*[:=]?\x20*["'`]?)([^\s"'`]{6,})""",
+    r"(?<![A-Za-z0-9])(?:password|passphrase|passwd|passcode|pwd|pass|secret|token|credentials?|api[_-]?key|access[_-]?key|private[_-]?key"
+    r"|authorization|auth|bearer)",
     re.IGNORECASE | re.ASCII,
 )
 
+#: What leads from such a word to its value, and the value's first characters.  It counts if it is hard to guess.
+VALUE = re.compile(
+    r"""(["'`]?(?:\x20+is\b)?\x20*[:=]?\x20*["'`]?)(?:(?<=[:=\x20"'`])(?:basic|bearer)\x20+)?+([^\s"'`]{6})""", re.IGNORECASE | re.ASCII
+)
+
 #: Text that must occur, in lower case, before either of the two slow patterns can match.
-_HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
+_HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer")
 
 #: Guesses, as a power of ten, from which a value beside a credential word counts as a secret.
 HARD_TO_GUESS = 10.0
@@ -56,6 +61,7 @@ COMMON = (
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 
 _SPANS = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("kind", T.StringType()).add("end", T.IntegerType()))
+_BREAK = re.compile(r"""[\s"'`]""", re.ASCII)
 _LETTERS = re.compile(r"[A-Za-z]+")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 _STEPS = {(a, b) for row in KEYBOARD for a, b in zip(row, row[1:], strict=False)}
@@ -101,18 +107,37 @@ def guess_cost(value: str, words: Mapping[str, int] = MappingProxyType({})) -> f
     return best[-1]
 
 
-def _is_secret(value: str, introduced: bool, hard: float, words: Mapping[str, int]) -> bool:
-    """Whether the value beside a credential word is hard to guess and no prose.
+def _passwords(text: str, hard: float, words: Mapping[str, int]) -> Iterator[Span]:
+    """Values beside credential words that are hard to guess and no prose.
 
     Prose has no digits, so a value with digits is never made of ordinary
     ``words``.  One without digits counts only if ':', '=', "is" or a quote
     introduced it, and if its letters have case: scripts without case often
     have no spaces either, and whole sentences would look like one value.
+
+    Every word is tried, also one inside another's value, which then ends where
+    the inner secret begins.  Going from the last word to the first, each
+    character is read once for all values that share it.
     """
-    if any(map(str.isdigit, value)):
-        return guess_cost(value) >= hard
-    cased = all(c.lower() != c.upper() for c in value if c.isalpha())
-    return introduced and cased and guess_cost(value, words) >= hard
+    begin, end, digits, cased = len(text), -1, False, True
+    for word in reversed([m.end() for m in CONTEXT.finditer(text)]):
+        if not (m := VALUE.match(text, word)):
+            continue
+        start = m.start(2)
+        stop = _BREAK.search(text, start, begin)
+        if stop or end < 0:
+            part = text[start : stop.start() if stop else begin].rstrip(".,;:!?)")
+            end, digits, cased = start + len(part), False, True
+        else:
+            part = text[start:begin]
+        begin = start
+        digits = digits or any(map(str.isdigit, part))
+        cased = cased and all(c.lower() != c.upper() for c in part if c.isalpha())
+        if CONTEXT.fullmatch(text, start, end) or not (digits or (m[1].strip() and cased)):
+            continue
+        if guess_cost(text[start:end], {} if digits else words) >= hard:
+            yield Span(start, "password", end)
+            end, digits, cased = start, False, True
 
 
 def find_spans(text: str, hard: float = HARD_TO_GUESS, words: Mapping[str, int] = MappingProxyType({})) -> list[Span]:
@@ -125,10 +150,7 @@ def find_spans(text: str, hard: float = HARD_TO_GUESS, words: Mapping[str, int]
     low = text.lower()
     if any(hint in low for hint in _HINTS):
         found += [Span(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        for m in CONTEXT.finditer(text):
-            value = m[2].rstrip(".,;:!?)")
-            if _is_secret(value, bool(m[1].strip()), hard, words):
-                found.append(Span(m.start(2), "password", m.start(2) + len(value)))
+        found += _passwords(text, hard, words)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
