@@ -1,10 +1,10 @@
-"""Exact duplicates through a minimal perfect hash over the digests of known repeats.
+"""Exact duplicates through a minimal perfect hash over the digests of known texts.
 
 The history of a corpus is a table of hash functions, one for each range of
 digests.  A function gives every digest it was built over a slot of its own,
 and the slot holds the full digest, the row that stays and the group's size.
 Any other digest also gets some slot, so a look-up compares the digest found
-there: equal means a repeat, unequal means a text that the history lacks.
+there: equal means a known text, unequal means a text that the history lacks.
 Those are grouped by themselves.
 """
 
@@ -61,11 +61,11 @@ def _groups(digests: DataFrame) -> DataFrame:
 
 
 def build_history(digests: DataFrame) -> DataFrame:
-    """The hash functions over all digests that occur more than once in ``digests``."""
-    repeats = _groups(digests).filter("size > 1")
-    ranges = max(1, -(-repeats.count() // DIGESTS_PER_RANGE))
+    """The hash functions over all distinct ``digests``: a text that occurs once may come again in a later batch."""
+    groups = _groups(digests)
+    ranges = max(1, -(-groups.count() // DIGESTS_PER_RANGE))
     schema = T.StructType.fromDDL(_HISTORY.format(winner="winners string"))
-    schema["winners"].dataType = T.ArrayType(repeats.schema["winner"].dataType)
+    schema["winners"].dataType = T.ArrayType(groups.schema["winner"].dataType)
 
     def build(table: pa.Table) -> pa.Table:
         digest = table.column("digest").to_pylist()
@@ -89,21 +89,22 @@ def build_history(digests: DataFrame) -> DataFrame:
             ),
         )
 
-    return repeats.withColumn("range", _range(ranges)).groupBy("range").applyInArrow(build, schema)
+    return groups.withColumn("range", _range(ranges)).groupBy("range").applyInArrow(build, schema)
 
 
 def _range(ranges) -> F.Column:
     return (F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long") % ranges).cast("int")
 
 
-def find_repeats(digests: DataFrame, history: DataFrame) -> DataFrame:
+def find_repeats(digests: DataFrame, history: DataFrame, own: bool = False) -> DataFrame:
     """Every row of ``digests`` with its group's ``winner``, ``size`` and whether it is ``kept``.
 
     Groups that the history holds keep the winner stored there; the others get
-    one of their own.  Each distinct digest is looked up once, so a text that
+    one of their own.  No row of a group in the history is kept, as its winner is
+    in an earlier corpus, unless the history is the digests' ``own``.  Each distinct digest is looked up once, so a text that
     fills a third of the corpus costs no more than any other.
     """
-    groups = _groups(digests)
+    groups = _groups(digests).withColumn("known", F.lit(False))
     ranges = history.select("ranges").take(1)  # the same number in all rows
     if ranges:
         found = (
@@ -114,7 +115,8 @@ def find_repeats(digests: DataFrame, history: DataFrame) -> DataFrame:
         )
     else:
         found = groups
-    kept = F.col("winner.row") == F.col("row")
+    # Row numbers of different corpora say nothing about each other.
+    kept = (F.col("winner.row") == F.col("row")) & (F.lit(own) | ~F.col("known"))
     return digests.join(found, "digest").select(*digests.columns, "winner", "size", kept.alias("kept"))
 
 
@@ -135,7 +137,7 @@ def _look_up(batch: pa.Table, history: pa.Table) -> pa.Table:
     for name, held in (("winner", slot["winners"]), ("size", slot["sizes"])):
         own = batch.column(name).combine_chunks()
         columns.append(pa.compute.if_else(pa.array(member), pa.array(held, own.type).take(known), own))
-    return pa.table([batch.column("digest"), *columns], ["digest", "winner", "size"])
+    return pa.table([batch.column("digest"), *columns, pa.array(member)], ["digest", "winner", "size", "known"])
 
 
 def perfect_hash(keys: np.ndarray) -> list[np.ndarray]:
@@ -167,7 +169,7 @@ def _positions(keys: np.ndarray, level: int, size: int) -> np.ndarray:
 
 
 def resolve(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", history: DataFrame | None = None) -> DataFrame:
-    """``find_repeats`` over the texts of ``docs``, by default against the repeats among themselves.
+    """``find_repeats`` over the texts of ``docs``, by default against each other, else against an earlier corpus.
 
     Digests and history are written below ``work``, a new folder that all
     executors see.
@@ -175,7 +177,8 @@ def resolve(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     text_digests(docs, key, text).write.parquet(f"{work}/digests")
     digests = spark.read.parquet(f"{work}/digests")
-    if history is None:
+    own = history is None
+    if own:
         build_history(digests).write.parquet(f"{work}/history")
         history = spark.read.parquet(f"{work}/history")
-    return find_repeats(digests, history)
+    return find_repeats(digests, history, own)
