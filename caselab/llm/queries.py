@@ -9,7 +9,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselab.llm import byte_bpe, chat, exact_dedup, license_scan, ngram_join, packing, quality_model, quality_rules, secrets, token_counts
+from caselab.llm import (
+    byte_bpe,
+    chat,
+    exact_dedup,
+    license_scan,
+    ngram_join,
+    packing,
+    quality_model,
+    quality_rules,
+    secrets,
+    source_audit,
+    token_counts,
+    toxicity,
+)
 from caselab.llm.tokenizers import tokenizer_path
 from caselab.session import output_path
 from caselab.sources.tables import read_table
@@ -143,3 +156,17 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document; every fifth label by hash is held out from learning."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, read_table(spark, base_dir, "labels"), ~held_out)
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's vocabulary departs from the other sources of its language, and through which terms."""
+    return source_audit.audit(read_table(spark, base_dir, "documents"), output_path(spark, "source_divergence"))
