@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caselab.llm import (
     byte_bpe,
     chat,
+    collocations,
     exact_dedup,
     license_scan,
     ngram_join,
@@ -170,3 +171,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each source's vocabulary departs from the other sources of its language, and through which terms."""
     return source_audit.audit(read_table(spark, base_dir, "documents"), output_path(spark, "source_divergence"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose parts belong together most."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"), output_path(spark, "phrase_collocations"))
