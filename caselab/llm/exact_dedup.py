@@ -28,14 +28,15 @@ _WHITE = bytes([9, 10, 11, 12, 13, 32])
 _HISTORY = "range int, ranges int, levels array<binary>, digests binary, {winner}, sizes array<long>"
 
 
-def text_digests(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def text_digests(docs: DataFrame, key: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
     """``row``, ``key``, ``chars`` and ``digest`` (SHA-256 of the text without ASCII white space) of every row.
 
-    ``row`` tells repeated rows apart and is the same whenever the same files
-    are read again.  NULL counts as the empty text.
+    ``row`` tells repeated rows apart.  It is the column that the argument of
+    this name gives, else a number that holds for this result alone: store the
+    result before reading it twice.  NULL counts as the empty text.
     """
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
         F.col(key).alias("key"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
     )
@@ -168,14 +169,16 @@ def _positions(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     return (mixed(mixed(words[:, 1] + salt) + words[:, 2]) % np.uint64(size)).astype(np.int64)
 
 
-def resolve(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", history: DataFrame | None = None) -> DataFrame:
+def resolve(
+    docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", history: DataFrame | None = None, row: str | None = None
+) -> DataFrame:
     """``find_repeats`` over the texts of ``docs``, by default against each other, else against an earlier corpus.
 
     Digests and history are written below ``work``, a new folder that all
-    executors see.
+    executors see.  ``row`` may name a column that numbers the rows.
     """
     spark = docs.sparkSession
-    text_digests(docs, key, text).write.parquet(f"{work}/digests")
+    text_digests(docs, key, text, row).write.parquet(f"{work}/digests")
     digests = spark.read.parquet(f"{work}/digests")
     own = history is None
     if own:

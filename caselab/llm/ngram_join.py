@@ -38,7 +38,7 @@ _BITS = 1 << 25
 _BINS = 256
 
 
-def similar_groups(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+def similar_groups(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, row: str | None = None) -> DataFrame:
     """``row``, ``key``, ``n_grams``, ``component`` and ``group`` of every row.
 
     Words are runs of anything but ASCII white space, with A-Z folded.  A text
@@ -48,13 +48,19 @@ def similar_groups(docs: DataFrame, work: str, key: str = "doc_id", text: str =
     ``component`` is the smallest key that a row reaches by links (its own if
     it reaches none; a NULL key is never the smallest of several).  ``group`` is equal for
     exactly the rows of one component, and NULL without n-grams.  ``row`` tells
-    repeated rows apart; ``docs`` must come from files, so that it is the same
-    when they are read again.  ``work`` is a new folder that all executors see.
+    repeated rows apart: it is the column that the argument of this name gives,
+    with a number of its own for each row of a stored table.  Without one, rows
+    are numbered and stored here.  ``work`` is a new folder that all executors see.
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must lie above 50 and not above 100")
     spark = docs.sparkSession
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    rows = docs.select(number.alias("row"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    if not row:
+        # Texts are read again later, and numbers given anew could then differ.
+        rows.write.parquet(f"{work}/rows")
+        rows = spark.read.parquet(f"{work}/rows")
     most = _most_subset_size(percent)
     common = spark.sparkContext.broadcast(_frequencies(rows, size))
     rows.mapInArrow(_sets(size, percent, most, common), _set_schema(rows)).write.parquet(f"{work}/sets")

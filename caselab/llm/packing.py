@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,7 +65,8 @@ def pack(
     """
     if any(b != 2 * a for a, b in zip(tiers, tiers[1:], strict=False)) or tiers[0] & (tiers[0] - 1):
         raise ValueError("tiers must be consecutive powers of two")
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    # The partition's own number: a task may later be given several partitions.
+    rows = docs.select(F.spark_partition_id().alias("part"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     schema = T.StructType(
         [T.StructField(key, rows.schema["key"].dataType)]
         + [T.StructField(n, T.LongType()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_id")]
@@ -75,8 +76,12 @@ def pack(
     key_type = to_arrow_type(rows.schema["key"].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 33
-        sequence, step = first, first
+        batches = (b for b in batches if b.num_rows)
+        head = next(batches, None)
+        if head is None:
+            return
+        batches = chain([head], batches)
+        sequence = step = head.column("part")[0].as_py() << 33
         for windows in _steps(_pools(batches, byte_bpe(tokenizer_file), end_id), tiers, step_windows * tiers[-1]):
             out = []
             for window in windows:

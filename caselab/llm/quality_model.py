@@ -70,7 +70,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, ke
     ``learn_from`` restricts the labels by a condition on the key column.  The
     sample holds at most SAMPLE_DOCUMENTS documents and SAMPLE_PASSAGES
     passages, whole documents only.  NULL labels or keys are left out; of
-    contradictory labels of one document the larger counts.
+    contradictory labels of one document the larger counts.  If only one label
+    occurs, every text will score that label, and 0 without any.
     """
     known = labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull())
     known = known.filter(learn_from) if learn_from is not None else known
@@ -93,7 +94,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, ke
             y.append(found)
             held += len(bag)
     if len(set(y)) < 2:
-        raise ValueError("the labelled documents must show both labels")
+        return {"always": np.array(float(max(y, default=0)))}
     return train(np.concatenate(bags), np.concatenate([[0], np.cumsum([len(b) for b in bags])]), np.array(y, np.float32))
 
 
@@ -139,6 +140,9 @@ def score(docs: DataFrame, model: dict[str, np.ndarray], key: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
         for part in slices(batches, "_text"):
+            if "always" in model:
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.full(part.num_rows, float(model["always"])))], [key, "score"])
+                continue
             x, bounds = passages(part.column("_text"))
             of = np.repeat(np.arange(part.num_rows), np.diff(bounds))
             p = _forward(model, (x - model["mean"]) / model["scale"], bounds[:-1], of)[-1]

@@ -1,4 +1,4 @@
-"""Pick rows of a table by their number."""
+"""Give rows numbers that stay, and pick rows by them."""
 
 from __future__ import annotations
 
@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pick_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number is in ``rows.row``.
+def number_rows(docs: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own in each row, and the name of that column.
 
-    Numbers are those of ``monotonically_increasing_id`` over ``docs``, which
-    must come from files: read again, a file gives its rows the same numbers.
+    The numbered rows are written to ``path``, a new folder that all executors
+    see.  Numbering the rows anew at each read would not do: numbers depend on
+    how files are split among tasks, and that changes with the cluster.
     """
     name = "row"
     while name in map(str.lower, docs.columns):
         name += "_"
-    numbered = docs.withColumn(name, F.monotonically_increasing_id())
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), name
+
+
+def pick_rows(numbered: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose number in column ``name`` is in ``rows.row``, without that column."""
     return numbered.join(rows.select(F.col("row").alias(name)).hint("shuffle_hash"), name, "left_semi").drop(name)

@@ -64,6 +64,7 @@ _SPANS = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("kind", T.
 _BREAK = re.compile(r"""[\s"'`]""", re.ASCII)
 _LETTERS = re.compile(r"[A-Za-z]+")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+_AMOUNT = re.compile(r"\d{1,3}(?:,\d{3})+(?:\.\d+)?(?!\d)", re.ASCII)
 _STEPS = {(a, b) for row in KEYBOARD for a, b in zip(row, row[1:], strict=False)}
 _STEPS |= {(b, a) for a, b in _STEPS}
 _RANKS = {w: r for r, w in enumerate(COMMON, 1)}
@@ -74,8 +75,8 @@ def guess_cost(value: str, words: Mapping[str, int] = MappingProxyType({})) -> f
     """Guesses needed for ``value``, as a power of ten, when it is cut in the way that costs least.
 
     A span is a common word (its rank), a whole run of letters that ``words``
-    holds in lower case (its rank there), a date (days in two centuries), a
-    repeat or a keyboard walk (first character, length), or single characters
+    holds in lower case (its rank there), a date (days in two centuries), an
+    amount with separators (its digits), a repeat or a keyboard walk (first character, length), or single characters
     tried out from an alphabet of the value's size.  ``best[i]`` is the least
     cost of the first i characters, so time grows with the value's length.
     """
@@ -83,10 +84,12 @@ def guess_cost(value: str, words: Mapping[str, int] = MappingProxyType({})) -> f
     kinds = (str.islower, 26), (str.isupper, 26), (str.isdigit, 10), (lambda c: not c.isalnum(), 33)
     single = math.log10(sum(size for holds, size in kinds if any(map(holds, value))) or 10)
     best, walk, repeat = [0.0], 0, 0
-    dates: dict[int, list[int]] = {}
+    numbers: dict[int, list[tuple[int, float]]] = {}
     for begin in range(len(value)):
         if value[begin].isdigit() and (m := _DATE.match(value, begin)):
-            dates.setdefault(m.end(), []).append(begin)
+            numbers.setdefault(m.end(), []).append((begin, math.log10(366 * 200)))
+        if value[begin].isdigit() and (m := _AMOUNT.match(value, begin)):
+            numbers.setdefault(m.end(), []).append((begin, float(sum(map(str.isdigit, m[0])))))
     runs = {m.end(): m.start() for m in _LETTERS.finditer(value)} if words else {}
     for end in range(1, len(value) + 1):
         costs = [best[-1] + single]
@@ -96,7 +99,7 @@ def guess_cost(value: str, words: Mapping[str, int] = MappingProxyType({})) -> f
                 costs.append(best[end - size] + math.log10(rank * (1 + shifted) + 1))
         if end in runs and (rank := words.get(low[runs[end] : end])):
             costs.append(best[runs[end]] + math.log10(rank + 1))
-        costs += [best[begin] + math.log10(366 * 200) for begin in dates.get(end, ())]
+        costs += [best[begin] + cost for begin, cost in numbers.get(end, ())]
         if end > 1:
             walk = walk + 1 if (low[end - 2], low[end - 1]) in _STEPS else 0
             repeat = repeat + 1 if low[end - 2] == low[end - 1] else 0
@@ -110,8 +113,8 @@ def guess_cost(value: str, words: Mapping[str, int] = MappingProxyType({})) -> f
 def _passwords(text: str, hard: float, words: Mapping[str, int]) -> Iterator[Span]:
     """Values beside credential words that are hard to guess and no prose.
 
-    Prose has no digits, so a value with digits is never made of ordinary
-    ``words``.  One without digits counts only if ':', '=', "is" or a quote
+    Names such as "module2" are made of ordinary ``words`` too, and cheap to
+    guess.  A value without digits counts only if ':', '=', "is" or a quote
     introduced it, and if its letters have case: scripts without case often
     have no spaces either, and whole sentences would look like one value.
 
@@ -135,7 +138,7 @@ def _passwords(text: str, hard: float, words: Mapping[str, int]) -> Iterator[Spa
         cased = cased and all(c.lower() != c.upper() for c in part if c.isalpha())
         if CONTEXT.fullmatch(text, start, end) or not (digits or (m[1].strip() and cased)):
             continue
-        if guess_cost(text[start:end], {} if digits else words) >= hard:
+        if guess_cost(text[start:end], words) >= hard:
             yield Span(start, "password", end)
             end, digits, cased = start, False, True
 
