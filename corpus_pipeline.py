@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselab.llm import exact_dedup, ngram_join, packing, quality_rules, secrets
-from caselab.llm.rows import pick_rows
+from caselab.llm.rows import number_rows, pick_rows
 from caselab.llm.tokenizers import tokenizer_path
 from caselab.session import output_path
 
@@ -25,16 +25,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, white space aside: the one with most characters."""
-    found = exact_dedup.resolve(docs, output_path(spark, "drop_exact_copies"))
-    return pick_rows(docs, found.filter("kept"))
+    work = output_path(spark, "drop_exact_copies")
+    docs, row = number_rows(docs, f"{work}/numbered")
+    return pick_rows(docs, row, exact_dedup.resolve(docs, work, row=row).filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.  Texts without words stay."""
-    found = ngram_join.similar_groups(docs, output_path(spark, "drop_near_copies"), size=5, percent=80)
+    work = output_path(spark, "drop_near_copies")
+    docs, row = number_rows(docs, f"{work}/numbered")
+    found = ngram_join.similar_groups(docs, work, size=5, percent=80, row=row)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     kept = found.filter("group is not null").groupBy("group").agg(first.alias("first")).select("first.row")
-    return pick_rows(docs, kept.union(found.filter("group is null").select("row")))
+    return pick_rows(docs, row, kept.union(found.filter("group is null").select("row")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
