@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from caselab.operators.aggregate import unpivot_stats
+from caselab.operators.quantiles import quantiles
 
 
 def _numeric(df: DataFrame):
@@ -46,16 +47,16 @@ def table_info(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, cols=None, percentiles=(0.25, 0.5, 0.75), exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, percentiles (linear interpolation) and max per column.
 
-    ``exact=False`` swaps the exact percentile (whose buffer grows with the
-    number of distinct values) for ``percentile_approx``.
+    ``exact=False`` swaps exact rank selection (some passes over the columns)
+    for ``percentile_approx`` (none of its own).
     """
     cols = cols or _numeric(df)
     probs = list(percentiles)
     names = [f"p{int(round(p * 100))}" for p in probs]
-    aggs = []
+    aggs, exactly = [], quantiles(df, cols, probs) if exact else []
     for i, c in enumerate(cols):
         x = F.col(f"`{c}`").cast("double")
-        pct = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, 10_000).cast("array<double>")
+        pct = F.lit(exactly[i][2]).cast("array<double>") if exact else F.percentile_approx(x, probs, 10_000).cast("array<double>")
         aggs += [
             F.count(x).alias(f"k{i}__n"),
             F.avg(x).alias(f"k{i}__mean"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from caselab.functions.bands import bucketize
 from caselab.functions.time import rate_per_hour
 from caselab.operators.profile import all_rules, retention_report, rule_violations, violations_by_group
+from caselab.operators.quantiles import quantiles
 from caselab.operators.windows import running_total
 from caselab.session import output_path
 from caselab.sources.files import read_csv, write_partitioned_orc
@@ -191,14 +192,15 @@ def trip_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and exact quartiles of fare (all valid trips) and tip (non-cash valid trips)."""
     v = valid_trips(trips(spark, base_dir))
     tip = F.when(F.col("payment_type") != CASH, F.col("tip_amount"))
-    probs = [0.25, 0.5, 0.75]
+    amounts = v.select("fare_amount", tip.alias("tip_amount"))
+    (_, _, fares), (_, _, tips) = quantiles(amounts, ["fare_amount", "tip_amount"], [0.25, 0.5, 0.75])
     row = v.agg(
         F.count("fare_amount").alias("fn"),
         F.avg("fare_amount").alias("fm"),
-        F.percentile("fare_amount", probs).alias("fp"),
+        F.lit(fares).cast("array<double>").alias("fp"),
         F.count(tip).alias("tn"),
         F.avg(tip).alias("tm"),
-        F.percentile(tip, probs).alias("tp"),
+        F.lit(tips).cast("array<double>").alias("tp"),
     )
 
     def rec(name, n, m, p):

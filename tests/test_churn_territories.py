@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from caselab.operators.evaluate import roc_auc
+from caselab.operators import linkage as L
 from caselab.plans import churn as C
 from caselab.plans import territories as T
+from caselab.session import output_path
 from tests.oracle import assert_same, duck_rows
 
 
@@ -93,45 +95,52 @@ def test_connected_labels_on_a_split_path(spark):
     assert got == {i: (0 if i < 10 else 10) for i in range(20)}
 
 
-def _brute_single_linkage(pts, k):
-    n = len(pts)
-    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(2))
-    in_tree, edges = {0}, []
-    best = d[0].copy()
-    parent = np.zeros(n, dtype=int)
-    for _ in range(n - 1):
-        w, j = min((best[j], j) for j in range(n) if j not in in_tree)
-        edges.append((w, parent[j], j))
-        in_tree.add(j)
-        for m in range(n):
-            if m not in in_tree and d[j, m] < best[m]:
-                best[m], parent[m] = d[j, m], j
-    edges.sort()
-    lab = list(range(n))
-
-    def find(x):
-        while lab[x] != x:
-            x = lab[x]
-        return x
-
-    for _, a, b in edges[: n - k]:
-        lab[find(a)] = find(b)
-    return [find(i) for i in range(n)]
-
-
-def test_single_linkage_matches_brute_force(spark):
-    from caselab.operators.cluster import single_linkage
-
-    rng = np.random.default_rng(4)
-    centres = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
-    pts = np.concatenate([c + rng.normal(0, 1, size=(5, 2)) for c in centres])
-    n = len(pts)
-    df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)], "id long, vec array<double>")
-    got = {r.id: r.component for r in single_linkage(df, 4).collect()}
-    ref = _brute_single_linkage(pts, 4)
-    same_got = {(i, j) for i in range(n) for j in range(n) if got[i] == got[j]}
-    same_ref = {(i, j) for i in range(n) for j in range(n) if ref[i] == ref[j]}
-    assert same_got == same_ref and len(set(got.values())) == 4
+def _brute_linkage(points, k, furthest):
+    """Groups left after merging the two nearest clusters until ``k`` remain."""
+    groups = [[i] for i in range(len(points))]
+    d = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    while len(groups) > k:
+        pairs = [(furthest(d[i, j] for i in a for j in b), x, y) for x, a in enumerate(groups) for y, b in enumerate(groups[:x])]
+        _, x, y = min(pairs)
+        groups[y] += groups.pop(x)
+    return {frozenset(g) for g in groups}
+
+
+@pytest.mark.parametrize(("linkage", "furthest"), [("single", min), ("complete", max)])
+def test_linkage_matches_brute_force(spark, monkeypatch, linkage, furthest):
+    monkeypatch.setattr(L, "BLOCK", 15)
+    points = np.random.default_rng(4).normal(0, 1, (60, 3)) ** 3
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vec array<double>")
+    tree = L.merge_tree(df, linkage, output_path(spark, "test_tree"))
+    assert tree.count() == 59
+    for k in (1, 4, 9):
+        groups = {}
+        for r in L.cut_tree(df, tree, k, output_path(spark, "test_labels")).collect():
+            groups.setdefault(r.cluster, set()).add(r.id)
+        assert set(map(frozenset, groups.values())) == _brute_linkage(points, k, furthest)
+
+
+def test_linkage_of_few_points(spark):
+    df = spark.createDataFrame([(7, [1.0]), (3, [1.0])], "id long, vec array<double>")
+    for points, expected in ((df, {(7, 7), (3, 3)}), (df.limit(1), {(7, 7)}), (df.limit(0), set())):
+        assert {tuple(r) for r in L.linkage_clusters(points, 4, "complete", output_path(spark, "test")).collect()} == expected
+
+
+def test_complete_linkage_profiles_territories(spark, sf001):
+    rows = T.territory_complete_linkage(spark, sf001).toPandas()
+    assert rows.country.is_unique and len(rows) == T.territories(spark, sf001).count()
+    scores = T.pca_scores(spark, sf001).toPandas().set_index("country")
+    left = scores
+    for c in ("pc1", "pc2", "pc3", "pc4"):
+        q1, q3 = left[c].quantile([0.25, 0.75])
+        left = left[left[c].between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+    found = rows.dropna().groupby("cluster").country.agg(frozenset)
+    names = left.index.tolist()
+    expected = _brute_linkage(left[["pc1", "pc2", "pc3", "pc4"]].to_numpy(), 4, max)
+    assert set(found) == {frozenset(names[i] for i in g) for g in expected}
+    means = [scores.gdpp[list(found[k])].mean() for k in range(4)]
+    assert means == sorted(means)
+    assert rows.dropna().groupby("cluster").cluster_gdpp.first().tolist() == pytest.approx(means)
 
 
 def test_churn_scores_cover_high_value_subscribers(spark, data_root):
