@@ -16,8 +16,8 @@ MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "
 # 'dd-MM-yyyy HH:mm:ss' (e.g. 13-07-2016 08:33:16).  Each is a regex whose
 # groups are day, month, year, hour, minute and optionally second.
 DAYFIRST_LAYOUTS = [
-    r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$",
-    r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$",
+    r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z",
+    r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})\z",
 ]
 
 # Named hour-of-day slots of the ride analysis; a slot may wrap midnight.
@@ -51,7 +51,7 @@ def clock_hour(c) -> Column:
     hour 12, other PM hours add 12.  Anything else gives NULL.
     """
     v = _col(c)
-    ok = v.rlike(r"^(0[0-9]|1[0-2])[0-9]{2}[AP]$")
+    ok = v.rlike(r"^(0[0-9]|1[0-2])[0-9]{2}[AP]\z")
     hh = F.substring(v, 1, 2).cast("int")
     pm = F.when(F.substring(v, 5, 1) == "P", F.lit(12)).otherwise(F.lit(0))
     # 12 AM and 00 AM are hour 0; 12 PM and 00 PM are hour 12.

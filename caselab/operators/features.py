@@ -136,24 +136,22 @@ def class_weights(df: DataFrame, label: str, weight_col: str = "weight", fixed:
 
 
 def vif_from_correlation(corr: np.ndarray) -> list:
-    """Variance inflation factors: the diagonal of the inverse correlation matrix.
-
-    For least squares with an intercept, 1 / (1 - R^2_j) equals the j-th
-    diagonal entry of the inverse correlation matrix.  A singular matrix
-    (R^2 = 1 for some feature) gives None for the affected features.
+    """Variance inflation factors, None for a feature that the others explain entirely.
+
+    For least squares with an intercept, 1 / (1 - R^2) of a feature is its
+    diagonal entry in the inverse correlation matrix.  Where features depend on
+    each other, directions without variance have no inverse: features that take
+    part in one have no factor, and for the others these directions don't
+    matter.  A constant feature has no correlations (NaN); nothing explains it
+    better than its mean, so its factor is None and the others are as without it.
     """
-    d = corr.shape[0]
-    try:
-        inv = np.linalg.inv(corr)
-    except np.linalg.LinAlgError:
-        inv = np.linalg.pinv(corr)
-        return [None] * d
-    out = []
-    cond = np.linalg.cond(corr)
-    for j in range(d):
-        v = float(inv[j, j])
-        out.append(v if np.isfinite(v) and cond < 1e13 and v >= 1 - 1e-9 else None)
-    return out
+    varies = ~np.isnan(np.where(np.eye(len(corr), dtype=bool), np.nan, corr)).all(axis=1) if len(corr) > 1 else np.ones(len(corr), bool)
+    values, axes = np.linalg.eigh(corr[np.ix_(varies, varies)])
+    flat = values <= 1e-12 * len(corr)
+    depends = (axes[:, flat] ** 2).sum(axis=1) > 1e-9
+    factors = (axes[:, ~flat] ** 2 / values[~flat]).sum(axis=1)
+    found = iter(None if d else float(f) for d, f in zip(depends, factors, strict=True))
+    return [next(found) if v else None for v in varies]
 
 
 def vif(df: DataFrame, cols) -> list:

@@ -225,110 +225,10 @@ __all__ = [
     "linear_svm_ovr",
     "feature_importance",
     "save_model",
-    "LinearOvR",
-    "fit_linear_svm_ovr",
     "accuracy_of",
-    "cross_validate_ovr",
 ]
 
 
-@dataclass
-class LinearOvR:
-    """One-vs-rest linear classifier: one weight row and intercept per class."""
-
-    classes: list
-    weights: "object"  # numpy array (classes x features)
-    intercepts: "object"
-
-    def predict_udf(self):
-        w, b, cls = self.weights, self.intercepts, np.asarray(self.classes, dtype=np.float64)
-
-        @F.pandas_udf("double")
-        def predict(s: pd.Series) -> pd.Series:
-            x = np.stack(s.to_numpy()).astype(np.float64)
-            return pd.Series(cls[np.argmax(x @ w.T + b, axis=1)])
-
-        return predict
-
-
-def _block_vector(dim: int, n_classes: int):
-    """Row function placing a feature array (plus a constant 1) in the block of class ``c``."""
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-
-    size = n_classes * (dim + 1)
-
-    @F.udf(VectorUDT())
-    def block(x, c):
-        off = int(c) * (dim + 1)
-        return SparseVector(size, list(range(off, off + dim + 1)), list(x) + [1.0])
-
-    return block
-
-
-def fit_linear_svm_ovr(
-    train: DataFrame, x_col: str, label: str, reg: float, max_iter: int = 50, tol: float = 1e-6
-) -> LinearOvR:
-    """One-vs-rest linear SVMs for all classes present, trained as one hinge-loss problem.
-
-    Each row is repeated once per class, with its features (and a constant
-    for the class intercept) in that class's block of a sparse vector and
-    label 1 when the row belongs to the class.  Blocks share no features, so
-    one Spark ML LinearSVC fit solves every binary problem at once (one job
-    per optimiser step instead of one per class and step); the penalty is
-    divided by the number of classes so each block sees ``reg``.  Class
-    intercepts are fitted as block features and are penalised too.  A class
-    missing from the rows is never predicted; with one class present it is
-    always predicted.
-    """
-    present = sorted(r[0] for r in train.select(F.col(label).cast("double")).distinct().collect())
-    dim = len(train.select(x_col).first()[0])
-    if len(present) < 2:
-        return LinearOvR(present, np.zeros((len(present), dim)), np.zeros(len(present)))
-    classes = F.array(*[F.lit(i) for i in range(len(present))])
-    lookup = F.array(*[F.lit(c) for c in present])
-    expanded = train.select(F.col(x_col), F.col(label).cast("double").alias("_label"), F.posexplode(classes).alias("_k", "_i"))
-    expanded = expanded.select(
-        _block_vector(dim, len(present))(F.col(x_col), F.col("_k")).alias("features"),
-        (F.element_at(lookup, F.col("_k") + 1) == F.col("_label")).cast("double").alias("_y"),
-    )
-    # Every optimiser step is one job; partitions of even size in bytes keep its tasks worth scheduling.
-    data = expanded.hint("rebalance").cache()
-    svc = LinearSVC(
-        featuresCol="features", labelCol="_y", regParam=reg / len(present), maxIter=max_iter, tol=tol,
-        fitIntercept=False, standardization=False,
-    )
-    coef = svc.fit(data).coefficients.toArray().reshape(len(present), dim + 1)
-    data.unpersist()
-    return LinearOvR(present, coef[:, :dim], coef[:, dim])
-
-
 def accuracy_of(pred_df: DataFrame, label: str, prediction: str) -> float | None:
     row = pred_df.agg(F.avg((F.col(prediction) == F.col(label).cast("double")).cast("double"))).first()
     return float(row[0]) if row[0] is not None else None
-
-
-def cross_validate_ovr(train: DataFrame, x_col: str, label: str, regs, folds: int = 5, fold_col: str = "fold", workers: int = 8):
-    """k-fold accuracy of the one-vs-rest linear SVM for each regularisation value; returns (best_reg, scores).
-
-    The (setting, fold) fits are independent Spark jobs and run concurrently.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def one(task):
-        reg, f = task
-        fit_part = train.where(F.col(fold_col) != f)
-        held = train.where(F.col(fold_col) == f)
-        if fit_part.limit(1).count() == 0 or held.limit(1).count() == 0:
-            return reg, None
-        model = fit_linear_svm_ovr(fit_part, x_col, label, reg)
-        return reg, accuracy_of(held.withColumn("_p", model.predict_udf()(F.col(x_col))), label, "_p")
-
-    tasks = [(reg, f) for reg in regs for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = list(pool.map(one, tasks))
-    scores = {}
-    for reg in regs:
-        accs = [a for r, a in results if r == reg and a is not None]
-        scores[reg] = sum(accs) / len(accs) if accs else 0.0
-    best = sorted(scores, key=lambda r: (-scores[r], r))[0]
-    return best, scores

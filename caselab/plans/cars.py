@@ -149,11 +149,15 @@ def fit_price_model(spark: SparkSession, base_dir: str, out_dir: str | None = No
         train = split.where(F.col("split") == "train")
         estimator = LinearRegression(featuresCol="features", labelCol=TARGET)
         model = fit_selected(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, TARGET, N_SELECTED, MinMaxScaler(), estimator)
-        path = f"{output_path(spark, 'car_price_model', out_dir)}/model"
+        path = f"{output_path(spark, 'car_price_model')}/model"
         save_model(model, path)
         return path
 
-    return fitted(cars(spark, base_dir), "car price model", build)
+    path = fitted(cars(spark, base_dir), "car price model", build)
+    if out_dir:
+        model, path = PipelineModel.load(path), f"{output_path(spark, 'car_price_model', out_dir)}/model"
+        save_model(model, path)
+    return path
 
 
 def price_cars(raw: DataFrame, model_path: str) -> DataFrame:

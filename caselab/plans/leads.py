@@ -69,14 +69,16 @@ def column_screen(df: DataFrame) -> DataFrame:
             )
         )
     )
-    total = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    # Every column has a row, also in a table without rows, where nothing counts as missing.
+    names = F.explode(F.array(*map(F.lit, cols))).alias("column_name")
+    total = df.agg(F.count("*").alias("n_rows")).select("n_rows", names)
     counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq"))
     per = counts.groupBy("column_name").agg(
         F.sum("freq").alias("n_present"), F.count(F.lit(1)).alias("n_distinct"), F.max("freq").alias("top_freq")
     )
     out = total.join(per, "column_name", "left").select(
         "column_name",
-        ((F.col("n_rows") - F.coalesce("n_present", F.lit(0))) / F.col("n_rows")).alias("missing_share"),
+        F.coalesce(F.try_divide(F.col("n_rows") - F.coalesce("n_present", F.lit(0)), "n_rows"), F.lit(0.0)).alias("missing_share"),
         F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
         F.try_divide(F.col("top_freq").cast("double"), F.col("n_present")).alias("top_share"),
     )
@@ -129,12 +131,16 @@ def fit_lead_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         estimator = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=200)
         scaler = StandardScaler(withMean=True, withStd=True)
         model = fit_selected(split.where(F.col("split") == "train"), [*numeric, *flags], categories, LABEL, N_FEATURES, scaler, estimator)
-        path = output_path(spark, "lead_conversion_model", out_dir)
+        path = output_path(spark, "lead_conversion_model")
         save_model(model, f"{path}/model")
         scored = model.transform(split).select(*IDENTIFIERS, "split", F.col(LABEL).cast("int").alias(LABEL), positive_probability().alias("p"))
-        return {"scored": scored.cache(), "path": path, "inputs": (numeric, flags, categories)}
+        return {"scored": scored.cache(), "path": path, "inputs": (numeric, flags, categories), "model": model}
 
-    return fitted(leads(spark, base_dir), "lead model", build)
+    fit = fitted(leads(spark, base_dir), "lead model", build)
+    if out_dir:
+        fit = fit | {"path": output_path(spark, "lead_conversion_model", out_dir)}
+        save_model(fit["model"], f"{fit['path']}/model")
+    return fit
 
 
 def lead_source_conversion(spark: SparkSession, base_dir: str) -> DataFrame:

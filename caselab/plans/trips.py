@@ -99,7 +99,8 @@ def clean_load(df: DataFrame, path: str) -> None:
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.orc(path).select(*TRIP_COLUMNS, F.col("month").cast("int"), F.col("day").cast("int"))
+    # The layout is declared, as there is no file to take it from without any valid trip.
+    return spark.read.schema(f"{TRIP_SCHEMA}, month INT, day INT").orc(path)
 
 
 def trip_clean_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
