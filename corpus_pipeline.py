@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselab.llm import exact_dedup, ngram_join, packing, quality_rules, secrets
-from caselab.llm.rows import number_rows, pick_rows
+from caselab.llm.rows import number_rows, pick_rows, place_rows
 from caselab.llm.tokenizers import tokenizer_path
 from caselab.session import output_path
 
@@ -25,9 +25,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, white space aside: the one with most characters."""
-    work = output_path(spark, "drop_exact_copies")
-    docs, row = number_rows(docs, f"{work}/numbered")
-    return pick_rows(docs, row, exact_dedup.resolve(docs, work, row=row).filter("kept"))
+    docs, row = place_rows(docs)
+    return pick_rows(docs, row, exact_dedup.resolve(docs, output_path(spark, "drop_exact_copies"), row=row).filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
