@@ -66,11 +66,17 @@ def period_counts(df: DataFrame, ts: str, parts=("year", "month")) -> DataFrame:
     return df.groupBy(*[fns[p](F.col(ts)).alias(p) for p in parts]).agg(F.count(F.lit(1)).alias("n"))
 
 
-def pivot_table(df: DataFrame, index, column: str, value: str, values=None, agg: str = "avg") -> DataFrame:
-    """Long to wide.  Pass ``values`` to avoid the extra job that finds the levels."""
-    grouped = df.groupBy(*_cols(index))
-    pivoted = grouped.pivot(column, values) if values is not None else grouped.pivot(column)
-    return pivoted.agg(getattr(F, agg)(value))
+def pivot_counts(df: DataFrame, index, column: Column, levels: dict, other: str) -> DataFrame:
+    """Rows per ``index`` and level of ``column``, one output column per level; 0 where a level doesn't occur.
+
+    ``levels`` maps values to the names of their columns, and ``other`` counts
+    all further values and NULL.  The levels are given, not learned from the
+    rows, so later rows give the same columns.
+    """
+    names = [*levels.values(), other]
+    known = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair])
+    named = df.withColumn("_level", F.coalesce(F.try_element_at(known, column), F.lit(other)))
+    return named.groupBy(*_cols(index)).pivot("_level", names).count().na.fill(0, names)
 
 
 def melt(df: DataFrame, ids, values, variable: str = "variable", value: str = "value") -> DataFrame:

@@ -3,8 +3,7 @@
 Rounds and companies join on a normalised permalink (non-ASCII deleted,
 lower-cased).  Both sides grow with the data, so that join is a shuffle
 join on the key (adaptive execution may still broadcast a side that turns
-out small at run time).  The sector mapping is broadcast only after its row
-count is checked.
+out small at run time, the sector mapping included).
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselab.functions.time import RIDE_SLOTS, seconds_between, time_slot, to_timestamp_dayfirst
-from caselab.operators.aggregate import supply_demand_gap
+from caselab.operators.aggregate import pivot_counts, supply_demand_gap
 from caselab.operators.rows import top_k
 from caselab.sources.tables import read_table
 
@@ -89,6 +89,14 @@ def demand_gap_by_slot(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("value", F.col("value").cast("bigint"))
 
 
+def ride_outcomes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per day and pickup point with one column per outcome, to compare the shortage between days."""
+    p = ride_request_parse(spark, base_dir).where(F.col("request_ts").isNotNull())
+    days = p.withColumn("request_date", F.to_date("request_ts"))
+    levels = {COMPLETED: "trip_completed", CANCELLED: "cancelled", NO_CARS: "no_cars_available"}
+    return pivot_counts(days, ["request_date", "request_weekday", "pickup_point"], F.col("status"), levels, "other_outcomes")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over a view named ``ride_requests``.
 
@@ -140,3 +148,12 @@ UNION ALL SELECT time_slot, pickup_point, 'supply', supply FROM w
 UNION ALL SELECT time_slot, pickup_point, 'gap', demand - supply FROM w
 UNION ALL SELECT time_slot, pickup_point, 'cancelled', cancelled FROM w
 UNION ALL SELECT time_slot, pickup_point, 'no_cars', no_cars FROM w"""
+
+RIDE_OUTCOMES_BY_DAY_SQL = f"""
+WITH p AS ({RIDE_REQUEST_PARSE_SQL})
+SELECT CAST(request_ts AS DATE) AS request_date, request_weekday, pickup_point,
+       count(*) FILTER (WHERE status = 'Trip Completed') AS trip_completed,
+       count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'No Cars Available') AS no_cars_available,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('Trip Completed', 'Cancelled', 'No Cars Available')) AS other_outcomes
+FROM p WHERE request_ts IS NOT NULL GROUP BY 1, 2, 3"""

@@ -12,7 +12,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselab.operators.features import train_test_split
@@ -28,6 +28,9 @@ CATEGORIES = ["grade", "home_ownership", "verification_status", "purpose", "addr
 RANGES = 8
 SEED = 42
 
+#: Highest default probabilities, in percent, that a lender may choose to approve.
+CUTOFFS = range(5, 101, 5)
+
 #: Loans of either outcome that each value is given on top, so that rare values stay near the average.
 SMOOTHING = 20.0
 
@@ -102,3 +105,40 @@ def loan_application_scorecard(spark: SparkSession, base_dir: str, out_dir: str
     path = output_path(spark, "loan_application_scorecard", out_dir)
     card.write.mode("overwrite").parquet(path)
     return score_loans(held, spark.read.parquet(path), edges)
+
+
+def approval_cutoffs(scored: DataFrame) -> DataFrame:
+    """Approved loans and credit lost at each of ``CUTOFFS``, from loans with default_probability, charged_off and loan_amnt.
+
+    Each loan counts once, at the lowest cutoff that approves it; totals then run
+    over the cutoffs.
+    """
+    risk = F.array(100 * F.col("default_probability"))  # as an element, it is worked out once for all cutoffs
+    refused = F.transform(risk, lambda r: sum((r > c).cast("int") for c in CUTOFFS))[0]
+    lost = F.col("charged_off") == 1
+    steps = scored.groupBy((CUTOFFS.start + CUTOFFS.step * refused).alias("cutoff_pct")).agg(
+        F.count("*").alias("n"),
+        F.count_if(lost).alias("bad"),
+        F.sum(F.col("loan_amnt").cast("double")).alias("amount"),
+        F.sum(F.when(lost, F.col("loan_amnt").cast("double"))).alias("bad_amount"),
+    )
+    cutoffs = scored.sparkSession.range(CUTOFFS.start, CUTOFFS.stop, CUTOFFS.step).select(F.col("id").cast("int").alias("cutoff_pct"))
+    filled = cutoffs.join(steps, "cutoff_pct", "left").na.fill(0)
+    so_far = Window.orderBy("cutoff_pct")  # one row for each cutoff
+    total = {c: F.sum(c).over(so_far) for c in ("n", "bad", "amount", "bad_amount")}
+    return filled.select(
+        "cutoff_pct",
+        total["n"].alias("n_approved"),
+        F.try_divide(total["n"], F.sum("n").over(Window.partitionBy())).alias("approval_rate"),
+        total["bad"].alias("n_charged_off"),
+        F.try_divide(total["bad"], total["n"]).alias("default_rate"),
+        total["amount"].alias("approved_amount"),
+        total["bad_amount"].alias("charged_off_amount"),
+    )
+
+
+def loan_approval_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each cutoff of the application scorecard approves and loses among the loans that it wasn't fitted on."""
+    amounts = clean_loans(loans(spark, base_dir)).select("id", "loan_amnt").dropDuplicates(["id"])
+    scored = loan_application_scorecard(spark, base_dir).where("split = 'test'")
+    return approval_cutoffs(scored.join(amounts, "id"))

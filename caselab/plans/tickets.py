@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from caselab.functions.text import try_cast
+from pyspark.sql.types import StructField, StructType
 
 from caselab.functions.time import clock_hour, hour_bin, season
 from caselab.operators.rows import top_k
 from caselab.operators.windows import top_n_per_group
 from caselab.session import output_path, scalars
-from caselab.sources.files import read_csv, rename_spaces
+from caselab.sources.files import read_records
 from caselab.sources.tables import read_table
 
 # Declared layout of raw ticket files (headers with spaces become underscores).
@@ -37,13 +36,19 @@ def tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tickets")
 
 
-def read_raw_tickets(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ticket CSV files with a header; header spaces become underscores, types as declared."""
-    raw = rename_spaces(read_csv(spark, path))
-    declared = dict(f.strip().split(" ", 1) for f in TICKET_SCHEMA.split(","))
-    return raw.select(
-        *[try_cast(F.col(c), declared[c].lower()).alias(c) if c in declared else F.col(c) for c in raw.columns]
-    )
+def import_tickets(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw ticket text files into a typed table, and keep the text of every record that doesn't fit it.
+
+    One pass writes both: the folder ``fits=true`` is the typed table, and
+    ``fits=false`` holds the rejected records.  Returns all of them.
+    """
+    schema = StructType.fromDDL(TICKET_SCHEMA)
+    spaced = {c: c.replace("_", " ") for c in schema.names}
+    records = read_records(spark, path, StructType([StructField(spaced[f.name], f.dataType) for f in schema]))
+    named = records.withColumnsRenamed({text: c for c, text in spaced.items()})
+    table = output_path(spark, "ticket_import", out_dir)
+    named.withColumn("fits", F.col("rejected_record").isNull()).write.mode("overwrite").partitionBy("fits").parquet(table)
+    return spark.read.schema(named.schema).parquet(table).select(named.columns)
 
 
 def most_frequent_state(df: DataFrame, invalid: str = INVALID_STATE):

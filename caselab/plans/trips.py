@@ -19,7 +19,7 @@ from caselab.operators.profile import all_rules, retention_report, rule_violatio
 from caselab.operators.quantiles import quantiles
 from caselab.operators.windows import running_total
 from caselab.session import output_path
-from caselab.sources.files import read_csv, write_partitioned_orc
+from caselab.sources.files import declare_text_table, write_partitioned_orc
 from caselab.sources.tables import read_table
 
 # Declared layout of raw trip files (17 columns).
@@ -75,9 +75,12 @@ def trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trips")
 
 
-def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trip text files with the declared 17-column schema; the header line is skipped."""
-    return read_csv(spark, path, schema=TRIP_SCHEMA)
+def declare_trip_table(spark: SparkSession, name: str, location: str) -> None:
+    """Bind the table ``name`` to raw trip text files in month folders such as ``pickup_period=2017-11``.
+
+    ``open_text_table`` gives its rows, those of folders added later included.
+    """
+    declare_text_table(spark, name, TRIP_SCHEMA, location, "pickup_period")
 
 
 def valid_trips(df: DataFrame) -> DataFrame:

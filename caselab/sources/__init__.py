@@ -5,7 +5,9 @@ from caselab.sources.files import (
     read_csv,
     read_delimited,
     read_with_null_tokens,
-    external_table,
+    read_records,
+    declare_text_table,
+    open_text_table,
     manage_tables,
     sql_over_views,
     write_partitioned_orc,
@@ -18,7 +20,9 @@ __all__ = [
     "read_csv",
     "read_delimited",
     "read_with_null_tokens",
-    "external_table",
+    "read_records",
+    "declare_text_table",
+    "open_text_table",
     "manage_tables",
     "sql_over_views",
     "write_partitioned_orc",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselab.functions.text import try_cast
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Tokens read as missing by default, on top of the empty field.
 DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "n/a")
@@ -105,35 +105,65 @@ def rename_spaces(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k != v})
 
 
-def external_table(
-    spark: SparkSession,
-    name: str,
-    schema: StructType | str,
-    location: str,
-    header: bool = True,
-    sep: str = ",",
+def read_records(
+    spark: SparkSession, path: str, schema: StructType, rejected: str = "rejected_record", sep: str = ",", encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Bind a typed catalog table over a folder of delimited text files.
+    """Delimited records in the types of ``schema``, and the whole text of each record that doesn't fit it.
+
+    A record fits when it has as many fields as the schema and each can be read
+    in its type; an empty field is NULL.  Otherwise ``rejected`` holds its text
+    and all columns are NULL.  Every file starts with a header, which must name
+    the schema's columns in order.  Quoted text may hold line breaks, so one task
+    reads a whole file: deliver large data as many files.
+    """
+    options = {
+        "sep": sep, "encoding": encoding, "header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "lineSep": "\n",
+        # Each record is judged by all its fields, whichever of them are used later.
+        "columnPruning": False,
+        "columnNameOfCorruptRecord": rejected,
+    }
+    records = spark.read.options(**options).schema(StructType([*schema, StructField(rejected, StringType())])).csv(path)
+    fits = F.col(rejected).isNull()
+    return records.select(*[F.when(fits, F.col(f"`{c}`")).alias(c) for c in schema.names], rejected)
+
+
+def declare_text_table(
+    spark: SparkSession, name: str, schema: str, location: str, folder_column: str | None = None, sep: str = ","
+) -> None:
+    """Bind a typed catalog table to text files with header lines, which stay where they are.
 
-    No data moves: the table reads the files at query time and skips the
-    header line.
+    With ``folder_column``, the files lie in folders named ``<folder_column>=<value>``:
+    the value becomes a text column, and a filter on it reads only the folders it
+    needs.  Large files are read by several tasks, so no field may hold a line break.
     """
-    ddl = schema if isinstance(schema, str) else schema.toDDL()
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    columns, folders = (f"{schema}, {folder_column} STRING", f"PARTITIONED BY ({folder_column})") if folder_column else (schema, "")
     spark.sql(
-        f"CREATE TABLE {name} ({ddl}) USING csv "
-        f"OPTIONS (header '{str(header).lower()}', sep '{sep}') LOCATION '{location}'"
+        f"CREATE TABLE {name} ({columns}) USING csv OPTIONS (header 'true', sep :sep, escape '\"') {folders} LOCATION :location",
+        {"sep": sep, "location": location},
     )
+
+
+def open_text_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table's rows by the files and folders that lie at its location now."""
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
 def manage_tables(spark: SparkSession, database: str | None = None, drop=()) -> DataFrame:
-    """Select a database, drop listed tables, and list the tables left."""
+    """Select a database, drop the listed tables over external files, and list the tables left.
+
+    The files of dropped tables stay.  A table that owns its files is refused,
+    as dropping it would delete them.
+    """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         spark.catalog.setCurrentDatabase(database)
-    for name in drop:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    for name in filter(spark.catalog.tableExists, drop):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} owns its files; only tables over external files are dropped")
+        spark.sql(f"DROP TABLE {name}")
     return spark.sql("SHOW TABLES")
 
 
@@ -152,14 +182,15 @@ def write_partitioned_orc(
 ) -> None:
     """Write Snappy ORC partitioned by ``partitions``, replacing only touched partitions.
 
-    Rows are first clustered by the partition columns so that each task
-    writes few files; partitions that this write does not produce survive
+    Rows are first gathered by the partition columns, so that small partitions
+    get one file; adaptive execution splits large ones over several writers by
+    their size.  Partitions that this write does not produce survive
     (dynamic partition overwrite), and a rerun replaces each partition it
     writes as a whole, so a retried write leaves no duplicates.
     """
     parts = list(partitions)
     (
-        df.repartition(*[F.col(p) for p in parts])
+        df.hint("rebalance", *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)

@@ -151,3 +151,11 @@ def test_churn_scores_cover_high_value_subscribers(spark, data_root):
     assert scores.count() == labels.count()
     assert scores.where("churn_probability NOT BETWEEN 0 AND 1 OR (churn_probability > 0.5) <> (predicted_churn = 1)").count() == 0
     assert roc_auc(scores.where("split = 'test'"), "churn", "churn_probability") >= 0.75
+
+
+def test_aid_list_holds_the_poorest_cluster_of_either_method(spark, sf001):
+    means = {r.country: r.cluster for r in T.territory_kmeans(spark, sf001).collect()}
+    linkage = {r.country: r.cluster for r in T.territory_complete_linkage(spark, sf001).collect()}
+    found = {r.country: (r.in_kmeans, r.in_linkage) for r in T.territory_aid_list(spark, sf001).collect()}
+    expected = {c: (k == 0, None if linkage[c] is None else linkage[c] == 0) for c, k in means.items()}
+    assert found == {c: flags for c, flags in expected.items() if any(flags)}

@@ -16,6 +16,7 @@ CASES = [
     (R.top_cancelling_drivers, R.TOP_CANCELLING_DRIVERS_SQL, ["driver_id"]),
     (R.demand_gap_by_hour, R.DEMAND_GAP_BY_HOUR_SQL, ["pickup_point", "request_hour"]),
     (R.demand_gap_by_slot, R.DEMAND_GAP_BY_SLOT_SQL, ["time_slot", "pickup_point", "measure"]),
+    (R.ride_outcomes_by_day, R.RIDE_OUTCOMES_BY_DAY_SQL, ["request_date", "pickup_point"]),
     (FU.company_key_audit, FU.COMPANY_KEY_AUDIT_SQL, ["column_name"]),
     (FU.orphan_rounds, FU.ORPHAN_ROUNDS_SQL, ["funding_round_permalink"]),
     (FU.funding_master_frame, FU.FUNDING_MASTER_FRAME_SQL, ["funding_round_permalink"]),

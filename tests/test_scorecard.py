@@ -33,3 +33,18 @@ def test_scorecard_without_both_outcomes(spark, data_root, rows):
     found = S.score_loans(held, card, edges).collect()
     assert len(found) == rows
     assert all(0 <= r.default_probability < 0.5 or not card.first().n_loans for r in found)
+
+
+def test_approval_cutoffs_against_counting(spark):
+    rows = [(0.05, 0, 100), (0.05, 1, 50), (0.0500001, 1, 10), (0.5, 0, 7), (1.0, 1, 3)]
+    scored = spark.createDataFrame(rows, "default_probability double, charged_off int, loan_amnt int")
+    found = S.approval_cutoffs(scored).orderBy("cutoff_pct").collect()
+    assert [r.cutoff_pct for r in found] == list(S.CUTOFFS)
+    for r in found:
+        approved = [x for x in rows if 100 * x[0] <= r.cutoff_pct]
+        lost = [x for x in approved if x[1]]
+        assert (r.n_approved, r.n_charged_off) == (len(approved), len(lost))
+        assert (r.approved_amount, r.charged_off_amount) == (sum(x[2] for x in approved), sum(x[2] for x in lost))
+        assert r.approval_rate == len(approved) / len(rows) and r.default_rate == len(lost) / len(approved)
+    empty = S.approval_cutoffs(scored.limit(0)).collect()
+    assert len(empty) == len(S.CUTOFFS) and all(r.n_approved == 0 and r.default_rate is None for r in empty)
