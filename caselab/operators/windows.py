@@ -9,6 +9,8 @@ bucket is ordered on its own and bucket offsets are added afterwards.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,16 +60,30 @@ def group_transform(df: DataFrame, keys, aggs: dict) -> DataFrame:
     return df.withColumns({name: expr.over(w) for name, expr in aggs.items()})
 
 
-def _range_buckets(df: DataFrame, order_col: str, buckets: int) -> tuple[DataFrame, Column]:
-    """Bucket rows by approximate quantiles of ``order_col``; equal values share a bucket."""
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(order_col), probs, 10_000).alias("b")).first()["b"] or []
-    bounds = sorted(set(float(b) for b in bounds if b is not None))
-    if not bounds:
-        return df.withColumn("_bucket", F.lit(0)), F.col("_bucket")
-    arr = F.array(*[F.lit(b) for b in bounds])
-    bucket = F.size(F.filter(arr, lambda b: b < F.col(order_col).cast("double")))
-    return df.withColumn("_bucket", bucket), F.col("_bucket")
+#: Rows that one task orders at a time.
+ROWS_PER_RANGE = 1_000_000
+
+
+def _range_buckets(df: DataFrame, order_col: str, rows_per_range: int) -> DataFrame:
+    """Number rows by value ranges of about ``rows_per_range`` rows each; equal values share a range."""
+    ranges = math.ceil(df.count() / rows_per_range)
+    if ranges <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    probs = [i / ranges for i in range(1, ranges)]
+    found = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 10 * ranges))).first()[0]
+    bounds = sorted(set(found or []))
+    step = math.isqrt(len(bounds)) + 1
+
+    def array(values: list[float]) -> Column:
+        return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+
+    def below(values: Column) -> Column:
+        return F.size(F.filter(values, lambda bound: bound < F.col(order_col).cast("double")))
+
+    # Every step-th bound tells which stretch of bounds to look through.
+    before = (F.greatest(below(array(bounds[::step])), F.lit(1)) - 1) * step
+    numbered = df.withColumn("_before", before)
+    return numbered.withColumn("_bucket", F.col("_before") + below(F.slice(array(bounds), F.col("_before") + 1, F.lit(step)))).drop("_before")
 
 
 def running_total(
@@ -75,7 +91,7 @@ def running_total(
     order_col: str,
     value_cols,
     ascending: bool = True,
-    buckets: int = 32,
+    rows_per_range: int = ROWS_PER_RANGE,
     suffix: str = "_cum",
 ) -> DataFrame:
     """Cumulative sums of ``value_cols`` in ``order_col`` order, ties included.
@@ -86,7 +102,7 @@ def running_total(
     step puts the whole table in one task.
     """
     value_cols = _cols(value_cols)
-    keyed, bucket = _range_buckets(df.where(F.col(order_col).isNotNull()), order_col, buckets)
+    keyed = _range_buckets(df.where(F.col(order_col).isNotNull()), order_col, rows_per_range)
     if not ascending:
         keyed = keyed.withColumn("_bucket", -F.col("_bucket"))
     order = F.col(order_col).asc() if ascending else F.col(order_col).desc()
@@ -103,14 +119,14 @@ def running_total(
     ).drop("_bucket", *[f"_off_{v}" for v in value_cols])
 
 
-def add_row_id(df: DataFrame, order_col: str, id_col: str = "row_id", start: int = 1, buckets: int = 32) -> DataFrame:
+def add_row_id(df: DataFrame, order_col: str, id_col: str = "row_id", start: int = 1, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Consecutive identifiers ``start, start+1, ...`` in ``order_col`` order.
 
     ``order_col`` should be unique; ties are broken arbitrarily.  Buckets of
     value ranges are numbered on their own and shifted by the row counts of
-    earlier buckets (a bounded table of one row per bucket).
+    earlier buckets (a small table of one row per bucket).
     """
-    keyed, _ = _range_buckets(df, order_col, buckets)
+    keyed = _range_buckets(df, order_col, rows_per_range)
     w = Window.partitionBy("_bucket").orderBy(F.col(order_col).asc())
     local = keyed.withColumn(id_col, F.row_number().over(w))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -118,6 +134,6 @@ def add_row_id(df: DataFrame, order_col: str, id_col: str = "row_id", start: int
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(wb), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.col(id_col) + F.col("_offset") + F.lit(start - 1)).cast("int"))
+        .withColumn(id_col, F.col(id_col) + F.col("_offset") + F.lit(start - 1))
         .drop("_bucket", "_offset")
     )

@@ -323,7 +323,7 @@ def trip_daily_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     v = valid_trips(trips(spark, base_dir))
     daily = v.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(F.count(F.lit(1)).alias("n_trips"))
     daily = daily.withColumn("_k", F.unix_date("pickup_date"))
-    cum = running_total(daily, "_k", ["n_trips"], buckets=8)
+    cum = running_total(daily, "_k", ["n_trips"])
     return cum.select(
         "pickup_date",
         "n_trips",
