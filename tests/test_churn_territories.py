@@ -159,3 +159,40 @@ def test_aid_list_holds_the_poorest_cluster_of_either_method(spark, sf001):
     found = {r.country: (r.in_kmeans, r.in_linkage) for r in T.territory_aid_list(spark, sf001).collect()}
     expected = {c: (k == 0, None if linkage[c] is None else linkage[c] == 0) for c, k in means.items()}
     assert found == {c: flags for c, flags in expected.items() if any(flags)}
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps small shuffles spread over several tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_distance_joins_match_brute_force_over_many_tasks(spark, many_tasks):
+    from caselab.operators.neighbors import distance_sums_by_cluster, nearest_neighbors
+
+    points = np.random.default_rng(2).normal(size=(60, 2))
+    df = spark.createDataFrame([(i, p.tolist(), i % 3) for i, p in enumerate(points)], "id long, vec array<double>, third int")
+    d = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    got = {(r.id, r.cluster): (r.dist_sum, r.n) for r in distance_sums_by_cluster(df, df, ["third"], rows_per_block=15).collect()}
+    assert got == {(i, c): (pytest.approx(d[i, c::3].sum()), 20 - (i % 3 == c)) for i in range(60) for c in range(3)}
+    near = nearest_neighbors(df, df, 1, exclude_self=True, rows_per_block=15).collect()
+    assert {r.qid: r.rid for r in near} == dict(enumerate((d + np.diag([np.inf] * 60)).argmin(axis=1)))
+
+
+def test_kmeans_finds_separate_groups_in_one_set_of_passes(spark):
+    from caselab.operators.cluster import kmeans_runs
+
+    rng = np.random.default_rng(3)
+    middles = np.array([[0.0, 0.0], [50.0, 0.0], [0.0, 50.0]])
+    points = np.repeat(middles, 40, axis=0) + rng.normal(size=(120, 2))
+    df = spark.createDataFrame(points.tolist(), "x double, y double")
+    one, *threes = kmeans_runs(df, ["x", "y"], [(1, 0), *[(3, seed) for seed in range(10)]])
+    assert np.allclose(one.points[0], points.mean(axis=0))
+    best = min(threes, key=lambda run: run.wss)
+    means = points.reshape(3, 40, 2).mean(axis=1)
+    assert np.allclose(sorted(best.points.tolist()), sorted(means.tolist()))
+    assert best.wss == pytest.approx(((points.reshape(3, 40, 2) - means[:, None]) ** 2).sum())
+    few = kmeans_runs(df.limit(2), ["x", "y"], [(4, 0)])[0]
+    assert len(few.points) == 2 and few.wss == pytest.approx(0, abs=1e-9)
