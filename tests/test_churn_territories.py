@@ -196,3 +196,18 @@ def test_kmeans_finds_separate_groups_in_one_set_of_passes(spark):
     assert best.wss == pytest.approx(((points.reshape(3, 40, 2) - means[:, None]) ** 2).sum())
     few = kmeans_runs(df.limit(2), ["x", "y"], [(4, 0)])[0]
     assert len(few.points) == 2 and few.wss == pytest.approx(0, abs=1e-9)
+
+
+def test_complete_linkage_of_more_clusters_than_one_task_joins(spark, monkeypatch):
+    monkeypatch.setattr(L, "BLOCK", 40)
+    monkeypatch.setattr(L, "FEW", 12)
+    monkeypatch.setattr(L, "NEAR", 6)
+    points = np.random.default_rng(6).normal(0, 1, (90, 2)) ** 3
+    far = 2**62  # ids beyond what a double tells apart
+    df = spark.createDataFrame([(far + i, p.tolist()) for i, p in enumerate(np.vstack([points, points[:8]]))], "id long, vec array<double>")
+    tree = L.merge_tree(df, "complete", output_path(spark, "test_tree"))
+    assert tree.count() == 97 and tree.filter("height = 0").count() == 8
+    groups = {}
+    for r in L.cut_tree(df, tree, 5, output_path(spark, "test_labels")).collect():
+        groups.setdefault(r.cluster, set()).add((r.id - far) % 90)
+    assert set(map(frozenset, groups.values())) == _brute_linkage(points, 5, max)
