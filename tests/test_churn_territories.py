@@ -194,3 +194,19 @@ def test_complete_linkage_of_more_clusters_than_one_task_joins(spark, monkeypatc
     for r in L.cut_tree(df, tree, 5, output_path(spark, "test_labels")).collect():
         groups.setdefault(r.cluster, set()).add((r.id - far) % 90)
     assert set(map(frozenset, groups.values())) == _brute_linkage(points, 5, max)
+
+
+def test_single_linkage_takes_few_steps_and_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(L, "BLOCK", 3)
+    monkeypatch.setattr(L, "FEW", 5)
+    # Each point is nearest to the one before it, so the first cluster could take in only one a step.
+    chain = spark.createDataFrame([(i, [1.5**i]) for i in range(30)], "id long, vec array<double>")
+    tree = L.merge_tree(chain, "single", output_path(spark, "test_tree"))
+    assert tree.count() == 29 and tree.agg(F.max("step")).first()[0] < 5
+    points = np.random.default_rng(8).normal(0, 1, (60, 2)) ** 3
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate([*points, points[0]])], "id long, vec array<double>")
+    groups = {}
+    for r in L.linkage_clusters(df, 6, "single", output_path(spark, "test")).collect():
+        groups.setdefault(r.cluster, set()).add(r.id % 60)
+        assert r.cluster <= r.id
+    assert set(map(frozenset, groups.values())) == _brute_linkage(points, 6, min)
