@@ -210,3 +210,15 @@ def test_single_linkage_takes_few_steps_and_many_blocks(spark, monkeypatch):
         groups.setdefault(r.cluster, set()).add(r.id % 60)
         assert r.cluster <= r.id
     assert set(map(frozenset, groups.values())) == _brute_linkage(points, 6, min)
+
+
+def test_complete_linkage_stays_exact_when_rounds_end_early(spark, monkeypatch):
+    monkeypatch.setattr(L, "FEW", 12)
+    monkeypatch.setattr(L, "NEAR", 6)
+    monkeypatch.setattr(L, "TOO_FEW", 0.15)
+    points = np.random.default_rng(9).normal(0, 1, (60, 2)) ** 3
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vec array<double>")
+    groups = {}
+    for r in L.linkage_clusters(df, 5, "complete", output_path(spark, "test")).collect():
+        groups.setdefault(r.cluster, set()).add(r.id)
+    assert set(map(frozenset, groups.values())) == _brute_linkage(points, 5, max)
