@@ -84,6 +84,15 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert [m[0] for m in mine] == [j for _, j in order]
 
 
+def test_distance_join_copies_no_row_for_each_block(spark, capsys):
+    from caselab.operators.neighbors import nearest_neighbors
+
+    df = spark.createDataFrame([(i, [float(i)]) for i in range(8)], "id long, vec array<double>")
+    nearest_neighbors(df, df, 1, rows_per_block=4).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Generate" not in plan
+
+
 def test_connected_labels_on_a_split_path(spark):
     from pyspark.sql import functions as F
 
