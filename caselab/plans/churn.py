@@ -7,6 +7,8 @@ d x d correlation matrix, computed in one distributed pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -121,6 +123,7 @@ def _model_inputs(spark: SparkSession, base_dir: str):
     train = split.where(F.col("split") == "train")
     scaler = fit_standard_scaler(train, attrs)
     scaled = assemble(scaler.transform(split, attrs), attrs)
+    scaled = scaled.select("mobile_number", "split", "churn", "features")
     train = with_folds(class_weights(scaled.where(F.col("split") == "train"), "churn"), "mobile_number", 5)
     test = scaled.where(F.col("split") == "test")
     return train.cache(), test.cache(), attrs
@@ -142,11 +145,10 @@ def fit_churn_models(spark: SparkSession, base_dir: str) -> dict:
     def build():
         first = fit_churn_logistic(spark, base_dir)
         train, test, attrs = first["train"], first["test"], first["attrs"]
-        models = {"logistic": first["model"]}
-        dt, grid = decision_tree_grid("churn", "weight")
-        models["tree"] = tuned(dt, grid, train, "recallByLabel", metric_label=1).bestModel
-        rf, rgrid = random_forest_grid("churn", "weight")
-        models["forest"] = tuned(rf, rgrid, train, "recallByLabel", metric_label=1).bestModel
+        grids = {"tree": decision_tree_grid("churn", "weight"), "forest": random_forest_grid("churn", "weight")}
+        with ThreadPoolExecutor(max_workers=2) as pool:  # both are many small jobs, which leave room for each other
+            tuning = {name: pool.submit(tuned, *grid, train, "recallByLabel", metric_label=1) for name, grid in grids.items()}
+            models = {"logistic": first["model"]} | {name: t.result().bestModel for name, t in tuning.items()}
         return {"models": models, "test": test, "attrs": attrs}
 
     return fitted(read_table(spark, base_dir, "subscribers"), "churn models", build)

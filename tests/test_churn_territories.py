@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -162,6 +165,21 @@ def test_churn_scores_cover_high_value_subscribers(spark, data_root):
     assert roc_auc(scores.where("split = 'test'"), "churn", "churn_probability") >= 0.75
 
 
+def test_churn_trees_are_tuned_side_by_side_on_narrow_rows(spark, sf001, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def tuned(estimator, grid, train, *args, **kwargs):
+        both.wait()
+        assert estimator.getCacheNodeIds()
+        return SimpleNamespace(bestModel=train.columns)
+
+    monkeypatch.setattr(C, "tuned", tuned)
+    monkeypatch.setattr(C, "fitted", lambda inputs, analysis, build: build())
+    models = C.fit_churn_models(spark, sf001)["models"]
+    assert list(models) == ["logistic", "tree", "forest"]
+    assert models["tree"] == models["forest"] == ["mobile_number", "split", "churn", "features", "weight", "fold"]
+
+
 def test_aid_list_holds_the_poorest_cluster_of_either_method(spark, sf001):
     means = {r.country: r.cluster for r in T.territory_kmeans(spark, sf001).collect()}
     linkage = {r.country: r.cluster for r in T.territory_complete_linkage(spark, sf001).collect()}
